@@ -42,3 +42,21 @@ def duck_rows(con, sql):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
+
+
+def _maybe_json(v):
+    if isinstance(v, str):
+        try:
+            return "J:" + json.dumps(json.loads(v), sort_keys=True, ensure_ascii=False)
+        except ValueError:
+            return v
+    return _norm(v)
+
+
+def normalize_any(rows, columns):
+    """Like `normalize`, comparing every string that is valid JSON as parsed JSON."""
+    out = []
+    for r in rows:
+        d = r if isinstance(r, dict) else r.asDict()
+        out.append(tuple(_maybe_json(d[c]) for c in columns))
+    return sorted(out, key=repr)
