@@ -59,12 +59,35 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     return tag(read_table(spark, root, REPORT_TABLE), "report", REPORT_TABLE)
 
 
+def stream_path(path: str) -> tuple[str, str | None]:
+    """(load path, basePath) for a stream over `path`.
+
+    A folder is read as is.  A path ending in ``.parquet`` may be a single
+    file, which the file stream source cannot list directly; it is read
+    through a one-match glob with its parent as base path (this also works
+    when it is a folder).
+    """
+    path = path.rstrip("/")
+    if path.endswith(".parquet"):
+        parent, name = path.rsplit("/", 1)
+        return f"{parent}/{name[:-1]}[{name[-1]}]", parent
+    return path, None
+
+
 def read_feed_stream(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed folder of parquet files read as a stream with the message schema."""
+    """A feed (a parquet folder or file) read as a stream with the message schema."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return tag(reader.load(path), feed, FEED_TABLES.get(feed, feed))
+    load, base = stream_path(path)
+    if base:
+        reader = reader.option("basePath", base)
+    return tag(reader.load(load), feed, FEED_TABLES.get(feed, feed))
+
+
+def feed_paths(root: str, feeds=None) -> dict[str, str]:
+    """Feed name -> path of its landed table under `root`."""
+    return {f: table_path(root, FEED_TABLES[f]) for f in (feeds or FEED_TABLES)}
 
 
 def read_feed_streams(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
