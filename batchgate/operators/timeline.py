@@ -35,17 +35,53 @@ def slot_value(slot: str):
     return F.when(F.col("slot_source") == SLOT_SOURCES[slot], F.col("result"))
 
 
-def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS) -> DataFrame:
-    """Per usable message (status or result), the lot's state just after it."""
-    is_result = F.col("kind") == "result"
-    status = F.when(F.col("kind") == "status",
-                    F.struct(F.col("_msg_expected").alias("expected"), F.col("result").alias("mes_result")))
+SEED_COLUMNS = {"seed_count": "bigint", "seed_spc_result": "string", "seed_ncn_result": "string",
+                "seed_cpv_result": "string", "seed_expected": "int", "seed_mes_result": "string",
+                "seed_revision": "int"}
+
+
+def seed_rows(state: DataFrame) -> DataFrame:
+    """A saved lot-state table (key, check_count, slots, expected, mes_result,
+    revision, last_at) as rows that start each lot's timeline from that state."""
+    return state.select(
+        "key", F.lit(None).cast("string").alias("feed"), F.lit("seed").alias("kind"),
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition_id"),
+        F.lit(None).cast("bigint").alias("log_offset"), F.col("last_at").alias("created_at"),
+        F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("slot_source"),
+        F.lit(None).cast("string").alias("result"), F.lit(None).cast("int").alias("_msg_expected"),
+        F.col("check_count").cast("bigint").alias("seed_count"),
+        *[F.col(s).alias(f"seed_{s}") for s in SLOTS],
+        F.col("expected").cast("int").alias("seed_expected"),
+        F.col("mes_result").alias("seed_mes_result"),
+        F.col("revision").cast("int").alias("seed_revision"),
+    )
+
+
+def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS, seeds: DataFrame | None = None) -> DataFrame:
+    """Per usable message (status or result), the lot's state just after it.
+
+    `seeds` (a saved lot-state table) starts lots from a saved state; the
+    seed of a lot must be older than all of the lot's messages.  Seed rows
+    are not part of the output.
+    """
+    kind = F.col("kind")
+    is_seed = kind == "seed"
     base = messages.select("key", "feed", "kind", "topic", "partition_id", "log_offset", "created_at",
-                           "source", "slot_source", "result", F.col("expected").alias("_msg_expected"))
+                           "source", "slot_source", "result", F.col("expected").alias("_msg_expected"),
+                           *[F.lit(None).cast(t).alias(c) for c, t in SEED_COLUMNS.items()])
+    if seeds is not None:
+        base = base.unionByName(seed_rows(seeds))
+    status = (F.when(kind == "status", F.struct(F.col("_msg_expected").alias("expected"),
+                                                 F.col("result").alias("mes_result")))
+              .when(is_seed & F.col("seed_expected").isNotNull(),
+                    F.struct(F.col("seed_expected").alias("expected"),
+                             F.col("seed_mes_result").alias("mes_result"))))
+    received = F.when(kind == "result", F.lit(1)).when(is_seed, F.col("seed_count")).otherwise(F.lit(0))
     state = running_fold(
         base, "key", plan,
-        sums={"check_count": is_result.cast("long")},
-        lasts={**{s: slot_value(s) for s in SLOTS}, "_status": status},
+        sums={"check_count": received.cast("long")},
+        lasts={**{s: F.when(is_seed, F.col(f"seed_{s}")).otherwise(slot_value(s)) for s in SLOTS},
+               "_status": status},
     )
     state = state.select(
         *[c for c in state.columns if c != "_status"],
@@ -53,10 +89,13 @@ def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS) -> DataFrame:
         F.col("_status.mes_result").alias("mes_result"),
         F.col("_status").isNotNull().alias("has_status"),
     )
-    emit = F.col("has_status") & (F.col("check_count") >= 1) & (F.col("check_count") == F.col("expected"))
+    emit = (~is_seed & F.col("has_status") & (F.col("check_count") >= 1)
+            & (F.col("check_count") == F.col("expected")))
     state = state.withColumn("emit", emit)
-    state = running_fold(state, "key", plan, sums={"revision": F.col("emit").cast("int")})
-    return state.withColumn("revision", F.col("revision").cast("int")).drop("_msg_expected")
+    emitted = F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))
+    state = running_fold(state, "key", plan, sums={"revision": emitted})
+    state = state.withColumn("revision", F.col("revision").cast("int"))
+    return state.where(~is_seed).drop("_msg_expected", *SEED_COLUMNS)
 
 
 def report_log(timeline: DataFrame) -> DataFrame:

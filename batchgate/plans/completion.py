@@ -96,7 +96,11 @@ def lenient_completion_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_state(inputs: LotInputs) -> DataFrame:
     """Per lot, the state after its last usable message (seed of a live job)."""
-    tl = inputs.timeline
+    return lot_state_of(inputs.timeline)
+
+
+def lot_state_of(tl: DataFrame) -> DataFrame:
+    """Per lot of a timeline, the state after its last message."""
     last = F.max_by(F.struct("check_count", *SLOTS, "expected", "mes_result", "revision", "created_at"),
                     order_key())
     return (tl.groupBy("key").agg(last.alias("s"))
