@@ -15,7 +15,7 @@ JOBS = {
                    "stuck_batches", "pending_batch_aging", "expected_zero_lots", "reused_batch_ids",
                    "completion_latency", "completion_latency_quantiles", "completion_rate_daily",
                    "check_turnaround"]),
-        (published, ["replay_reports", "published_latest_reports", "published_report_audit",
+        (published, ["publish_reports", "replay_reports", "published_latest_reports", "published_report_audit",
                      "reconcile_reports", "merged_latest_reports"]),
         (quality, ["quarantine_summary", "sink_copies", "producer_retries", "late_messages",
                    "feed_throughput_hourly", "unknown_source_records", "feed_source_mismatch",

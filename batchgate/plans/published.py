@@ -12,11 +12,23 @@ from batchgate.functions.order import order_key
 from batchgate.operators import records
 from batchgate.plans.common import LotInputs
 from batchgate.plans.reports import json_differs, latest_of
-from batchgate.sources import tables
+from batchgate.sources import sinks, tables
 
 SLOTS = list(SLOT_JSON_FIELDS)
 
 
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The report log encoded as keyed JSON report messages (key, value, revision)."""
+    return sinks.encode_reports(LotInputs(spark, root).reports)
+
+
+def publish_reports_to(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Encode the report log and append the messages to the folder `path`."""
+    messages = publish_reports(spark, root)
+    sinks.write_report_messages(messages, path)
+    return spark.read.parquet(path)
+
+
 def decode_reports(raw: DataFrame) -> DataFrame:
     """Report messages (de-copied, non-null) with their payload fields decoded."""
     msgs = records.drop_copies(records.drop_null_records(raw))

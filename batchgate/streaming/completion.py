@@ -8,32 +8,29 @@ Plan of one trigger:
    still dropped (state never expires, nothing is late).
 2. Payloads are decoded with the same expressions as the batch jobs; usable
    messages go on, unusable ones go to the quarantine query (`quarantine`).
-3. One stateful step per lot (`applyInPandasWithState`) keeps the lot's
-   state - results received, the latest result per check, the status in
-   force and the reports emitted - and folds the trigger's messages of the
-   lot in message order, vectorized with pandas.  It emits a report for every
-   message that leaves 1 <= received == expected.
+3. One stateful step per lot (`transformWithState`, row-based) keeps the
+   lot's state - results received, the latest result per check, the status
+   in force and the reports emitted - and folds the trigger's messages of
+   the lot in message order.  It emits a report for every message that
+   leaves 1 <= received == expected.  The row-based processor avoids a
+   pandas frame per lot and trigger, which dominated the cost of the
+   pandas-based stateful API on many small lots.
 
 State per lot is a fixed handful of values, whatever the number of messages,
 and lives in the checkpointed state store (RocksDB recommended).  A trigger's
 rows of a lot meet in one task, so `maxFilesPerTrigger` bounds how much of a
 hot lot one task sees per trigger.
 
-Seeds: a lot-state table (see `plans.completion.lot_state`) read as a stream
-seeds lots that have no state yet, so a live job can continue where a batch
-backfill stopped.
+Seeds: a lot-state table (see `plans.completion.lot_state`) given as the
+initial state seeds the lots when the query first starts, so a live job can
+continue where a batch backfill stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from batchgate.conf import REPORT_EVENT, SLOT_SOURCES
 from batchgate.operators import records
@@ -66,13 +63,13 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("event", T.StringType()),
 ])
 
-# Columns handed to the per-lot function.  Seed rows (kind 'seed') carry a
-# saved state in the seed_* columns.
+# Columns handed to the per-lot processor.
 FOLD_COLUMNS = ["key", "kind", "topic", "partition_id", "log_offset", "created_at", "slot_source", "result",
-                "expected", "seed_count", "seed_spc_result", "seed_ncn_result", "seed_cpv_result",
-                "seed_has_status", "seed_expected", "seed_mes_result", "seed_revision"]
+                "expected"]
 
-ORDER = ["created_at", "topic", "partition_id", "log_offset"]
+# Columns of a saved lot-state table used as initial state.
+SEED_COLUMNS = ["key", "check_count", "spc_result", "ncn_result", "cpv_result", "expected", "mes_result",
+                "revision"]
 
 
 def usable_stream(envelope: DataFrame) -> DataFrame:
@@ -87,105 +84,58 @@ def quarantine(envelope: DataFrame) -> DataFrame:
     return records.validate_records(records.classify_messages(msgs))
 
 
-def _fold_input(usable: DataFrame) -> DataFrame:
-    nulls = {c: F.lit(None) for c in FOLD_COLUMNS if c.startswith("seed_")}
-    types = {"seed_count": "bigint", "seed_has_status": "boolean", "seed_expected": "int", "seed_revision": "int"}
-    cols = {c: v.cast(types.get(c, "string")) for c, v in nulls.items()}
-    return usable.withColumns(cols).select(*FOLD_COLUMNS)
-
-
-def seed_rows(state: DataFrame) -> DataFrame:
-    """A lot-state table (key, check_count, slots, expected, mes_result,
-    revision, last_at) as seed rows for the per-lot function."""
-    return state.select(
-        "key", F.lit("seed").alias("kind"), F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition_id"), F.lit(None).cast("bigint").alias("log_offset"),
-        F.col("last_at").alias("created_at"), F.lit(None).cast("string").alias("slot_source"),
-        F.lit(None).cast("string").alias("result"), F.lit(None).cast("int").alias("expected"),
-        F.col("check_count").cast("bigint").alias("seed_count"),
-        *[F.col(s).alias(f"seed_{s}") for s in SLOTS],
-        F.col("expected").isNotNull().alias("seed_has_status"),
-        F.col("expected").cast("int").alias("seed_expected"),
-        F.col("mes_result").alias("seed_mes_result"),
-        F.col("revision").cast("int").alias("seed_revision"),
-    )
-
-
-def _none(v):
-    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else v
-
-
-def fold_lot(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one lot's messages of this trigger into its state; yield its reports."""
-    with pd.option_context("future.no_silent_downcasting", True):
-        yield from _fold_lot(key, [c for c in chunks if len(c)], state)
-
-
-def _fold_lot(key: tuple, chunks: list[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(chunks, ignore_index=True) if chunks else pd.DataFrame(columns=FOLD_COLUMNS)
-    if state.exists:
-        count, spc, ncn, cpv, has_status, expected, mes, revision = state.get
-    else:
-        count, spc, ncn, cpv, has_status, expected, mes, revision = 0, None, None, None, False, None, None, 0
-        seeds = pdf[pdf["kind"] == "seed"]
-        if len(seeds):
-            s = seeds.iloc[-1]
-            count = int(s["seed_count"] or 0)
-            spc, ncn, cpv = (_none(s[f"seed_{x}"]) for x in SLOTS)
-            has_status = bool(s["seed_has_status"])
-            expected = _none(s["seed_expected"])
-            expected = None if expected is None else int(expected)
-            mes = _none(s["seed_mes_result"])
-            revision = int(s["seed_revision"] or 0)
-    msgs = pdf[pdf["kind"] != "seed"].sort_values(ORDER, kind="stable").reset_index(drop=True)
-    out = None
-    if len(msgs):
-        kind = msgs["kind"].to_numpy()
-        is_result = kind == "result"
-        is_status = kind == "status"
-        counts = count + np.cumsum(is_result)
-        slots = {}
-        for name, prev in zip(SLOTS, (spc, ncn, cpv)):
-            v = msgs["result"].where(msgs["slot_source"] == SLOT_SOURCES[name]).ffill()
-            slots[name] = v.where(v.notna(), prev) if prev is not None else v
-        exp = pd.to_numeric(msgs["expected"].where(is_status), errors="coerce").ffill()
-        mes_s = msgs["result"].where(is_status).ffill()
-        if has_status:
-            exp = exp.fillna(expected)
-            mes_s = mes_s.where(mes_s.notna(), mes)
-        status_seen = has_status | (np.cumsum(is_status) > 0)
-        emit = status_seen & (counts >= 1) & (counts == exp.to_numpy())
-        revs = revision + np.cumsum(emit)
-        if emit.any():
-            sel = np.flatnonzero(emit)
-            out = pd.DataFrame({
-                "batch_id": key[0],
-                "revision": revs[sel].astype("int32"),
-                "topic": msgs["topic"].to_numpy()[sel],
-                "partition_id": msgs["partition_id"].to_numpy()[sel],
-                "log_offset": msgs["log_offset"].to_numpy()[sel],
-                "created_at": msgs["created_at"].to_numpy()[sel],
-                "check_count": counts[sel].astype("int64"),
-                **{s: slots[s].to_numpy()[sel] for s in SLOTS},
-                "mes_result": mes_s.to_numpy()[sel],
-                "event": REPORT_EVENT,
-            })
-        count = int(counts[-1])
-        spc, ncn, cpv = (_none(slots[s].iloc[-1]) for s in SLOTS)
-        has_status = bool(status_seen[-1])
-        last_exp = _none(exp.iloc[-1])
-        expected = None if last_exp is None else int(last_exp)
-        mes = _none(mes_s.iloc[-1])
-        revision = int(revs[-1])
-    state.update((count, spc, ncn, cpv, has_status, expected, mes, revision))
-    if out is not None:
-        yield out
+def _order(r):
+    return (r["created_at"], r["topic"], r["partition_id"], r["log_offset"])
+
+
+class LotCompletion(StatefulProcessor):
+    """Per-lot fold of the completion rules over live messages."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.lot = handle.getValueState("lot", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        s = initialState
+        self.lot.update((int(s["check_count"] or 0), s["spc_result"], s["ncn_result"], s["cpv_result"],
+                         s["expected"] is not None, s["expected"], s["mes_result"], int(s["revision"] or 0)))
+
+    def handleInputRows(self, key, rows, timerValues):
+        if self.lot.exists():
+            count, spc, ncn, cpv, has_status, expected, mes, revision = self.lot.get()
+        else:
+            count, spc, ncn, cpv, has_status, expected, mes, revision = 0, None, None, None, False, None, None, 0
+        out = []
+        for r in sorted(rows, key=_order):
+            if r["kind"] == "status":
+                has_status, expected, mes = True, r["expected"], r["result"]
+            else:
+                count += 1
+                slot = r["slot_source"]
+                if slot == "SPC":
+                    spc = r["result"]
+                elif slot == "NCN":
+                    ncn = r["result"]
+                elif slot == "CPV":
+                    cpv = r["result"]
+            if has_status and count >= 1 and count == expected:
+                revision += 1
+                out.append(Row(batch_id=key[0], revision=revision, topic=r["topic"], partition_id=r["partition_id"],
+                               log_offset=r["log_offset"], created_at=r["created_at"], check_count=count,
+                               spc_result=spc, ncn_result=ncn, cpv_result=cpv, mes_result=mes,
+                               event=REPORT_EVENT))
+        self.lot.update((count, spc, ncn, cpv, has_status, expected, mes, revision))
+        return iter(out)
+
+    def close(self) -> None:
+        pass
 
 
 def report_stream(envelope: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Streaming report log (append mode) from a streaming feed envelope."""
-    rows = _fold_input(usable_stream(envelope))
-    if seeds is not None:
-        rows = rows.unionByName(seed_rows(seeds))
-    return rows.groupBy("key").applyInPandasWithState(
-        fold_lot, REPORT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """Streaming report log (append mode) from a streaming feed envelope.
+
+    `seeds` is a batch DataFrame of saved lot states (SEED_COLUMNS).
+    """
+    rows = usable_stream(envelope).select(*FOLD_COLUMNS)
+    initial = seeds.select(*SEED_COLUMNS).groupBy("key") if seeds is not None else None
+    return rows.groupBy("key").transformWithState(
+        LotCompletion(), REPORT_SCHEMA, "Append", "None", initialState=initial)

@@ -38,10 +38,7 @@ def start_completion_reports(spark: SparkSession, paths: dict[str, str], sink: s
     `seed_path` names a lot-state table (parquet) that seeds lots at start.
     """
     env = feed_envelope(spark, paths, max_files_per_trigger)
-    seeds = None
-    if seed_path:
-        seed_schema = spark.read.parquet(seed_path).schema
-        seeds = spark.readStream.schema(seed_schema).parquet(seed_path)
+    seeds = spark.read.parquet(seed_path) if seed_path else None
     reports = completion.report_stream(env, seeds)
     queries = [reports.writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{checkpoint}/reports")
