@@ -76,11 +76,13 @@ def field_text(value: Column | str, obj: Column, name: str) -> Column:
     JSON reader, which keeps a float a float (``10.0000`` reads as ``10.0``,
     as standard JSON readers do) where a variant would store a decimal.
     """
-    v = field(obj, name)
-    raw = F.get_json_object(_col(value), f"$.{name}")
-    simple = is_json_string(v) | (F.to_json(v) == "null")
-    return F.when(v.isNull(), F.lit(None).cast("string")).when(simple, F.to_json(v)).otherwise(
-        F.coalesce(raw, F.to_json(v)))
+    text = F.to_json(field(obj, name))
+    # The variant prints a decimal with an all-zero fraction as an integer
+    # (10.0000 -> 10) and a number beyond 38 digits as a double; only
+    # payloads that may hold such numbers take the streaming reader's copy.
+    odd_number = _col(value).rlike(r"[0-9]\.0+([^0-9eE]|$)|[0-9]{38}")
+    simple = F.startswith(text, F.lit('"')) | (text == "null") | ~odd_number
+    return F.when(simple, text).otherwise(F.coalesce(F.get_json_object(_col(value), f"$.{name}"), text))
 
 
 def is_json_string(v: Column) -> Column:
