@@ -56,3 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/batchgate/{name}-{uuid.uuid4().hex[:12]}"
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make new streaming queries keep state in RocksDB.
+
+    The live report feed's stateful processor needs it, and large per-lot
+    state belongs on disk anyway.  A provider chosen explicitly by the user
+    (anything but Spark's in-memory default) is left alone.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.conf import FEED_TABLES, RESULT_FEEDS, STATUS_FEED
-from batchgate.session import work_folder
+from batchgate.session import use_rocksdb_state, work_folder
 from batchgate.sources import tables
 from batchgate.streaming import completion
 from batchgate.streaming import tables as live
@@ -37,6 +37,7 @@ def start_completion_reports(spark: SparkSession, paths: dict[str, str], sink: s
     `quarantine_sink`, unusable messages are appended there by a second query.
     `seed_path` names a lot-state table (parquet) that seeds lots at start.
     """
+    use_rocksdb_state(spark)
     env = feed_envelope(spark, paths, max_files_per_trigger)
     seeds = spark.read.parquet(seed_path) if seed_path else None
     reports = completion.report_stream(env, seeds)
