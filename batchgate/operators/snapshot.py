@@ -55,10 +55,19 @@ def batch_accumulator(messages: DataFrame) -> DataFrame:
 
 
 def join_snapshot(messages: DataFrame) -> DataFrame:
-    """Current accumulator joined to the current status, for lots with both."""
-    acc = batch_accumulator(messages).drop("last_at")
-    st = latest_status(messages).select("key", "expected", F.col("result").alias("mes_result"))
-    return acc.join(st, "key", "inner")
+    """Current accumulator joined to the current status, for lots with both.
+
+    Both sides come out of one grouped pass over results and statuses
+    together (no join, one decode of the payloads); lots missing a side are
+    filtered afterwards.
+    """
+    is_status = F.col("kind") == "status"
+    status = F.max_by(F.struct(F.col("expected"), F.col("result").alias("mes_result")),
+                      F.when(is_status, order_key()))
+    agg = messages.groupBy("key").agg(
+        F.count_if(~is_status).alias("check_count"), *[_latest_slot(s) for s in SLOTS], status.alias("s"))
+    return (agg.where((F.col("check_count") >= 1) & F.col("s").isNotNull())
+            .select("key", "check_count", *SLOTS, "s.expected", "s.mes_result"))
 
 
 def complete_now(messages: DataFrame) -> DataFrame:
