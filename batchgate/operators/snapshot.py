@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_SOURCES
 from batchgate.functions.order import order_key
+from batchgate.operators import keyed
 
 SLOTS = list(SLOT_SOURCES)
 
@@ -24,34 +25,31 @@ def _statuses(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("kind") == "status")
 
 
-def _latest_slot(slot: str):
-    source = SLOT_SOURCES[slot]
-    return F.max_by(F.col("result"), F.when(F.col("slot_source") == source, order_key())).alias(slot)
+def _latest_slots(messages: DataFrame):
+    return keyed.pivot_latest(messages)
 
 
 def latest_status(messages: DataFrame) -> DataFrame:
     """Current status per lot: the latest usable status replaces earlier ones whole."""
-    latest = F.max_by(F.struct("expected", "result", "created_at", "partition_id", "log_offset"), order_key())
-    return (_statuses(messages).groupBy("key")
-            .agg(latest.alias("s"), F.count(F.lit(1)).alias("statuses"))
-            .select("key", "s.expected", "s.result", "s.created_at", "s.partition_id", "s.log_offset", "statuses"))
+    return keyed.latest_by_key(_statuses(messages),
+                               columns=["expected", "result", "created_at", "partition_id", "log_offset"],
+                               extra_aggs=[F.count(F.lit(1)).alias("statuses")])
 
 
 def result_counts(messages: DataFrame) -> DataFrame:
     """Usable results per lot."""
-    return _results(messages).groupBy("key").agg(F.count(F.lit(1)).alias("check_count"))
+    return keyed.count_by_key(_results(messages))
 
 
 def latest_result_per_source(messages: DataFrame) -> DataFrame:
     """One column per check with the lot's latest result from that check."""
-    return _results(messages).groupBy("key").agg(*[_latest_slot(s) for s in SLOTS])
+    res = _results(messages)
+    return res.groupBy("key").agg(*_latest_slots(res))
 
 
 def batch_accumulator(messages: DataFrame) -> DataFrame:
     """Result count, latest result per check and time of the latest result, per lot."""
-    return (_results(messages).groupBy("key")
-            .agg(F.count(F.lit(1)).alias("check_count"), *[_latest_slot(s) for s in SLOTS],
-                 F.max("created_at").alias("last_at")))
+    return keyed.cogroup_aggregate(_results(messages), extra_aggs=[F.max("created_at").alias("last_at")])
 
 
 def join_snapshot(messages: DataFrame) -> DataFrame:
@@ -65,14 +63,14 @@ def join_snapshot(messages: DataFrame) -> DataFrame:
     status = F.max_by(F.struct(F.col("expected"), F.col("result").alias("mes_result")),
                       F.when(is_status, order_key()))
     agg = messages.groupBy("key").agg(
-        F.count_if(~is_status).alias("check_count"), *[_latest_slot(s) for s in SLOTS], status.alias("s"))
+        F.count_if(~is_status).alias("check_count"), *_latest_slots(messages), status.alias("s"))
     return (agg.where((F.col("check_count") >= 1) & F.col("s").isNotNull())
             .select("key", "check_count", *SLOTS, "s.expected", "s.mes_result"))
 
 
 def complete_now(messages: DataFrame) -> DataFrame:
     """Lots whose current count equals their current expected count."""
-    return join_snapshot(messages).where(F.col("check_count") == F.col("expected"))
+    return keyed.completion_gate(join_snapshot(messages))
 
 
 def progress_state(received, expected):

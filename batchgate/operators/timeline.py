@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.conf import REPORT_EVENT, SLOT_SOURCES
+from batchgate.conf import SLOT_SOURCES
+from batchgate.operators import keyed
 from batchgate.operators.scan import CHUNK, NO_CHUNKS, ChunkPlan, running_fold
 
 SLOTS = list(SLOT_SOURCES)
@@ -100,9 +101,7 @@ def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS, seeds: DataFr
 
 def report_log(timeline: DataFrame) -> DataFrame:
     """The report log: one row per completing message."""
-    return timeline.where(F.col("emit")).select(
-        F.col("key").alias("batch_id"), "revision", "topic", "partition_id", "log_offset", "created_at",
-        "check_count", *SLOTS, "mes_result", F.lit(REPORT_EVENT).alias("event"))
+    return keyed.project_report(timeline.where(F.col("emit")))
 
 
 def accumulator_changelog(timeline: DataFrame) -> DataFrame:

@@ -47,7 +47,11 @@ def tag(df: DataFrame, feed: str, table: str) -> DataFrame:
 def read_feeds(spark: SparkSession, root: str, feeds=None) -> DataFrame:
     """The input feeds as one message envelope (duplicates kept)."""
     feeds = list(feeds or FEED_TABLES)
-    frames = [read_feed(spark, root, f) for f in feeds]
+    return _merge([read_feed(spark, root, f) for f in feeds])
+
+
+def _merge(frames: list[DataFrame]) -> DataFrame:
+    """Union of tagged feeds; duplicates are kept (every message counts)."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -92,11 +96,7 @@ def feed_paths(root: str, feeds=None) -> dict[str, str]:
 
 def read_feed_streams(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
     """Several feed folders read as streams and unioned into one envelope."""
-    frames = [read_feed_stream(spark, p, f, max_files_per_trigger) for f, p in paths.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return _merge([read_feed_stream(spark, p, f, max_files_per_trigger) for f, p in paths.items()])
 
 
 # --- Kafka ---------------------------------------------------------------------
