@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.conf import HOT_KEY_ROWS, MAX_BROADCAST_HOT_KEYS
+from batchgate import conf
 from batchgate.operators import records, timeline
 from batchgate.operators.scan import ChunkPlan, plan_chunks
 from batchgate.sources import tables
@@ -22,13 +22,14 @@ class LotInputs:
     """The four feed tables under `root`, and what every job derives from them."""
 
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False,
-                 rows_per_chunk: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_BROADCAST_HOT_KEYS,
+                 rows_per_chunk: int | None = None, max_hot_keys: int | None = None,
                  envelope: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.lenient = lenient
-        self.rows_per_chunk = rows_per_chunk
-        self.max_hot_keys = max_hot_keys
+        # read at call time so a deployment (or a test) can tune conf
+        self.rows_per_chunk = rows_per_chunk or conf.HOT_KEY_ROWS
+        self.max_hot_keys = max_hot_keys or conf.MAX_BROADCAST_HOT_KEYS
         self._envelope = envelope
 
     @cached_property
