@@ -28,6 +28,9 @@ continue where a batch backfill stopped.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -139,3 +142,8 @@ def report_stream(envelope: DataFrame, seeds: DataFrame | None = None) -> DataFr
     initial = seeds.select(*SEED_COLUMNS).groupBy("key") if seeds is not None else None
     return rows.groupBy("key").transformWithState(
         LotCompletion(), REPORT_SCHEMA, "Append", "None", initialState=initial)
+
+
+# The processor runs in Python workers; ship this module with it so workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
