@@ -43,6 +43,7 @@ def expected(reports):
     return out
 
 
+# Lots made up for the test: (case, messages in order, reports, complete at the end).
 GOLDEN = [
     ("status first", "#3:m S:a N:b C:c", "4=3,a,b,c,m", True),
     ("status last", "S:a N:b C:c #3:m", "4=3,a,b,c,m", True),

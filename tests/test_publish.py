@@ -16,7 +16,7 @@ def test_publish_then_replay_round_trip(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     log = JOBS["completion_reports"](spark, root)
     messages = JOBS["publish_reports"](spark, root)
-    # land the messages like the report topic dump and read them back
+    # land the messages like the report topic dump (offsets made up) and read them back
     landed = (messages.withColumn("topic", F.lit("qc.lot-reports")).withColumn("partition_id", F.lit(0))
               .withColumn("log_offset", F.monotonically_increasing_id())
               .join(log.select(F.col("batch_id").alias("key"), "revision", "created_at"), ["key", "revision"])

@@ -9,6 +9,7 @@ from batchgate.operators import records
 from batchgate.plans.common import LotInputs
 from tests.tables import write_feeds
 
+# Payloads made up for the test, one per rule and edge case.
 CASES = [
     ("spc", "not json", "invalid_json"),
     ("spc", "[1]", "invalid_json"),
