@@ -100,3 +100,20 @@ def test_live_job_equals_batch(spark, data_dir, name, batch_name):
     got = getattr(live_jobs, name)(spark, root)
     want = JOBS[batch_name](spark, root)
     assert normalize_any(spark_rows(got), want.columns) == normalize_any(spark_rows(want), want.columns)
+
+
+def test_report_audit_records_trigger_metrics(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    sink = f"{scratch}/reports"
+    for q in live_jobs.start_completion_reports(spark, tables.feed_paths(root), sink, f"{scratch}/ckpt"):
+        q.awaitTermination()
+    q = live_jobs.start_report_audit(spark, sink, f"{scratch}/audit", f"{scratch}/audit_ckpt")
+    q.awaitTermination()
+    reports = spark.read.parquet(sink)
+    metrics = spark.read.parquet(f"{scratch}/audit/_metrics").collect()
+    outgoing = spark.read.parquet(f"{scratch}/audit/_outgoing")
+    assert sum(m.lots_reported for m in metrics) == reports.select("batch_id").distinct().count()
+    assert outgoing.distinct().count() == reports.select("batch_id").distinct().count()
+    observed = [p.observedMetrics["report_metrics"] for p in q.recentProgress
+                if "report_metrics" in (p.observedMetrics or {})]
+    assert sum(int(m["reports"]) for m in observed) == reports.count()
