@@ -59,9 +59,10 @@ def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 class Signatures:
     """Signatures of a set of hashes, for sets that link at a similarity of `least`."""
 
-    def __init__(self, least: Fraction, parts: int = 2, spare: int = 1):
+    def __init__(self, least: Fraction, parts: int = 1, spare: int = 0):
         self.least, self.parts, self.spare = least, parts, spare
         self.edges = [1]
+        self.cut: dict[int, tuple[int, int]] = {}
 
     def most_apart(self, size: int) -> int:
         """Hashes that a set of this size and any linked, no smaller one differ in at most."""
@@ -73,6 +74,24 @@ class Signatures:
             self.edges.append(int(self.edges[-1] / self.least) + 1)
         return int(np.searchsorted(self.edges, size, "right")) - 1
 
+    def groups(self, band: int) -> tuple[int, int]:
+        """Groups of parts for a band, and how many of them may have a weak subset.
+
+        A subset of fewer than two hashes is weak: very many sets share it.  With that
+        many groups more than needed, linked sets also share a subset that isn't weak.
+        """
+        if band not in self.cut:
+            least = self.most_apart(self.edges[band + 1] - 1) // (self.spare + 1) + 1
+            self.cut[band] = least, 0
+            for more in range(1, least + 1):
+                n = least + more
+                mean = self.edges[band] * (self.parts - self.spare) / self.parts / n
+                weak = n * math.comb(self.parts, self.spare) * math.exp(-mean) * (1 + mean)
+                if more >= weak + 2 * math.sqrt(weak):
+                    self.cut[band] = n, more
+                    break
+        return self.cut[band]
+
     def of(self, found: np.ndarray) -> np.ndarray:
         if not len(found):
             return found
@@ -81,12 +100,17 @@ class Signatures:
         high = found >> np.uint64(32)
         out = []
         for b in (band, band - 1) if band else (band,):
-            groups = -(-(self.most_apart(self.edges[b + 1] - 1) + 1) // (self.spare + 1))
+            groups, spared = self.groups(b)
             n = groups * self.parts
             cuts = np.searchsorted((high * np.uint64(n)) >> np.uint64(32), np.arange(n + 1, dtype=np.uint64))
+            held = np.diff(cuts).reshape(groups, self.parts)
             part = mix(np.diff(sums[cuts]) + np.arange(n, dtype=np.uint64) * _SALT).reshape(groups, self.parts)
-            for k, chosen in enumerate(combinations(range(self.parts), self.parts - self.spare)):
-                out.append(mix(part[:, chosen].sum(axis=1, dtype=np.uint64) + np.uint64(b * 64 + k)))
+            subsets = list(map(list, combinations(range(self.parts), self.parts - self.spare)))
+            filled = np.stack([held[:, chosen].sum(axis=1) > 1 for chosen in subsets])
+            if (~filled.all(axis=0)).sum() > spared:
+                filled[:] = True
+            for k, chosen in enumerate(subsets):
+                out.append(mix(part[:, chosen].sum(axis=1, dtype=np.uint64) + np.uint64(b * 64 + k))[filled[k]])
         return np.concatenate(out)
 
 
@@ -129,36 +153,59 @@ def _compare(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     the other's D, and in all but K hashes of its own.  So they share a key if each
     gives as many hashes of D, in one order, as the required overlap leaves over:
     `keys` where half must overlap, `reach` to meet the keys of those that do link.
-    The order starts with what the centre lacks, which is rarest.
+    The order starts with what the centre lacks, which is rarest.  A set that shares
+    signatures with its centre only (not `others`) needs no keys.
     """
     lowest = (1 - least) / (1 + least)
 
     def compare(batches):
         make = Signatures(least)
         for batch in batches:
-            linked, keys, reach = [], [], []
+            linked, keys, reach, sizes = [], [], [], []
             columns = [batch.column(c) for c in ("shingles", "centre_shingles")]
             (sets, s), (centres, c) = ((x.values.to_numpy().view(np.uint64), x.offsets.to_numpy()) for x in columns)
+            others = batch.column("others").to_pylist()
             for i, centre in enumerate(batch.column("centre").to_numpy()):
                 a, b = sets[s[i]:s[i + 1]], centres[c[i]:c[i + 1]]
                 apart = np.concatenate([np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)])
                 near = len(apart) <= lowest * (len(a) + len(b))
                 overlap = (len(apart) + 2 - math.ceil(max(0, len(a) - len(b)) * lowest)) // 2
-                half = apart[:len(apart) - max(1, overlap) + 1]
+                wide = min(len(apart), make.most_apart(len(a)) + 1)
+                half = apart[:min(wide, len(apart) - max(1, overlap) + 1)] if others[i] else apart[:0]
                 salt = mix(np.array([centre]).view(np.uint64))
-                wide = apart[:0] if near else apart[:min(len(apart), make.most_apart(len(a)) + 1)]
                 linked.append(near)
                 keys.append(mix(half + (salt if near else ~salt)))
-                reach.append(mix(wide + salt))
+                reach.append(mix(apart[:0 if near or not others[i] else wide] + salt))
+                sizes.append((len(a), len(apart)))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(x) for x in ("centre", "node", "rank")),
                  pc.if_else(pa.array(linked, pa.bool_()), batch.column("centre_home"), batch.column("home")),
-                 pa.array(linked, pa.bool_()), _lists(keys), _lists(reach)],
-                ["centre", "node", "rank", "home", "linked", "keys", "reach"])
+                 pa.array(linked, pa.bool_()), _lists(keys), _lists(reach),
+                 *(pa.array(x, pa.int64()) for x in (zip(*sizes) if sizes else ([], [])))],
+                ["centre", "node", "rank", "home", "linked", "keys", "reach", "size", "apart"])
 
     centres = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
     return map_batches(pairs.join(sets, "node").join(centres, "centre"), compare, "centre long, node long, rank long, home long, linked boolean, "
-                                       "keys array<long>, reach array<long>")
+                                       "keys array<long>, reach array<long>, size long, apart long")
+
+
+def _few_pairs(members: DataFrame, least: Fraction) -> DataFrame:
+    """Pairs of sets that share keys and can link, judged by how far both are from their centre.
+
+    Of what two sets both have apart from the centre, all but `more` hashes gave keys.
+    """
+    share = float((1 - least) / (1 + least)) + 1e-9
+    pairs = (members.alias("a").join(members.alias("b"), "key")
+             .where("a.node < b.node and a.home <> b.home and not (a.outside and b.outside)")
+             .where(F.abs(F.col("a.apart") - F.col("b.apart")) <= share * (F.col("a.size") + F.col("b.size")))
+             .groupBy("a.centre", F.col("a.node").alias("one"), "b.node", "a.outside", "b.outside")
+             .agg(F.count("*").alias("common"), *(F.first(c).alias(n) for c, n in (
+                 ("b.rank", "rank"), ("b.home", "home"), ("a.home", "centre_home"),
+                 (F.col("a.apart") + F.col("b.apart"), "apart"), (F.col("a.size") + F.col("b.size"), "size"),
+                 (F.greatest("a.more", "b.more"), "more")))))
+    return (pairs.where(F.col("apart") - 2 * (F.col("common") + F.col("more")) <= share * F.col("size"))
+            .select(F.col("one").alias("centre"), "node", "rank", "home", "centre_home", F.lit(False).alias("others"))
+            .dropDuplicates(["centre", "node"]))
 
 
 def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8, 10)) -> DataFrame:
@@ -183,26 +230,24 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
                  .dropDuplicates(["node"]), "sets")
     found = []
     while not members.isEmpty():
-        centres = members.groupBy("key").agg(F.max(F.struct("rank", "node", "home")).alias("top"))
+        centres = members.groupBy("key").agg(F.max(F.struct("rank", "node", "home")).alias("top"), F.count("*").alias("n"))
         pairs = (members.join(centres, "key").where("node <> top.node")
                  .groupBy(F.col("top.node").alias("centre"), "node")
-                 .agg(F.first("rank").alias("rank"), F.min("home").alias("home"), F.min("top.home").alias("centre_home")))
+                 .agg(F.first("rank").alias("rank"), F.min("home").alias("home"), F.min("top.home").alias("centre_home"),
+                      (F.max("n") > 2).alias("others")))
         compared = saved(_compare(pairs, sets, least), "compared")
         found.append(compared)
-        keys = [compared.select("node", "rank", "home", F.lit(outside).alias("outside"), F.explode(kind).alias("key"))
+        keys = [compared.select("centre", "node", "rank", "home", "size", "apart", F.lit(outside).alias("outside"),
+                                (F.col("apart") - F.size(kind)).alias("more"), F.explode(kind).alias("key"))
                 for kind, outside in (("keys", False), ("reach", True))]
         # Sets with one home are in one group already; those outside need only meet the others.
         left = saved(keys[0].unionByName(keys[1])
                      .withColumn("open", (F.min("home").over(same) < F.max("home").over(same))
                                  & ~F.min("outside").over(same))
-                     .withColumn("size", F.count("*").over(same)).where("open").drop("open"), "members")
-        few = left.where(F.col("size") <= FEW)
-        rest = (few.alias("a").join(few.alias("b"), "key")
-                .where("a.node < b.node and a.home <> b.home and not (a.outside and b.outside)")
-                .select(F.col("a.node").alias("centre"), "b.node", "b.rank", "b.home", F.col("a.home").alias("centre_home"))
-                .dropDuplicates(["centre", "node"]))
-        found.append(saved(_compare(rest, sets, least).where("linked").drop("keys", "reach"), "compared"))
-        members = left.where(F.col("size") > FEW)
+                     .withColumn("sharing", F.count("*").over(same)).where("open").drop("open"), "members")
+        found.append(saved(_compare(_few_pairs(left.where(F.col("sharing") <= FEW), least), sets, least)
+                           .where("linked").select("centre", "node", "linked"), "compared"))
+        members = left.where(F.col("sharing") > FEW)
     links = [x.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b")) for x in found]
     whole = profiles.join(classes.drop("signatures"), ["n_shingles", "set_a", "set_b"], "left")
     if not links:

@@ -35,10 +35,13 @@ def _ship(context: SparkContext) -> None:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor.  Shuffle files that
+    led to the rows are of no more use; Spark deletes them when the driver's garbage
+    collection finds their plans gone, which is not left to chance here.
     """
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
