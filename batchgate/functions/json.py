@@ -2,9 +2,7 @@
 
 Payloads are JSON text.  A payload is usable only if it is *strict* JSON
 holding an object: no single quotes or unquoted names, no truncation, nothing
-after the closing brace.  Spark's `try_parse_json` is strict about the syntax
-but stops reading after the first complete value, so two cheap streaming
-checks on wrapped text reject trailing content.
+after the closing brace.
 
 Field values are handled as variants, which keep the difference between an
 absent field (SQL NULL) and a JSON null (the text ``null``), and between the
@@ -21,6 +19,9 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 # JSON text starts with optional JSON whitespace and then an object brace.
 OBJECT_START = r"^[ \t\n\r]*\{"
 
+# The reader's own limits would drop valid payloads; a report message may have 200 MiB.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": "2000000000", "maxNestingDepth": "1000000"}
+
 # Options of the JSON reader that accept the loose syntax of lenient parsers.
 LENIENT_JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -36,31 +37,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_object(value: Column | str) -> Column:
-    """The payload as a VARIANT if it is strict JSON holding one object, else NULL."""
+def strict_fields(value: Column | str, *names: str) -> Column:
+    """The named fields of the payload as a struct of VARIANTs if it is strict JSON holding one object, else NULL.
+
+    A field is NULL when absent and a JSON null when null; of a repeated name the
+    last value counts.  The payload is parsed once, as the first element of an array
+    that ends with a digest of the payload: text after the object either breaks the
+    array or adds an element.
+    """
     value = _col(value)
-    parsed = F.try_parse_json(value)
-    single_value = (
-        (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
-        & (F.size(F.json_object_keys(F.concat(F.lit('{"k":'), value, F.lit("}")))) == 1)
-    )
-    return F.when(value.rlike(OBJECT_START) & parsed.isNotNull() & single_value, parsed)
+    digest = F.xxhash64(value).cast("string")
+    fields = ", ".join(f"`{n}` variant" for n in names)
+    found = F.from_json(F.concat(F.lit("["), value, F.lit(',{"payload digest":"'), digest, F.lit('"}]')),
+                        f"array<struct<{fields}, `payload digest` string>>", STRICT_JSON_OPTIONS)
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1))["payload digest"] == digest)
+    return F.when(value.rlike(OBJECT_START) & whole, F.get(found, F.lit(0)))
 
 
-def lenient_object(value: Column | str) -> Column:
-    """The payload as a VARIANT if a lenient JSON reader takes it as an object, else NULL.
+def lenient_fields(value: Column | str, *names: str) -> Column:
+    """Like `strict_fields`, for any payload that a lenient JSON reader takes as an object.
 
     Accepts single-quoted strings, unquoted field names and similar loose
     syntax; still requires an object.
     """
     value = _col(value)
     parsed = F.from_json(value, "variant", LENIENT_JSON_OPTIONS)
-    return F.when(value.rlike(OBJECT_START), parsed)
-
-
-def field(obj: Column, name: str) -> Column:
-    """Field `name` of a variant object as a VARIANT; NULL when absent."""
-    return F.try_variant_get(obj, f"$.{name}", "variant")
+    fields = F.struct(*(F.try_variant_get(parsed, f"$.{n}", "variant").alias(n) for n in names))
+    return F.when(value.rlike(OBJECT_START) & parsed.isNotNull(), fields)
 
 
 def json_text(v: Column) -> Column:
@@ -68,15 +71,15 @@ def json_text(v: Column) -> Column:
     return F.to_json(v)
 
 
-def field_text(value: Column | str, obj: Column, name: str) -> Column:
-    """JSON text of field `name` of the payload `value` (parsed as `obj`).
+def field_text(value: Column | str, found: Column, name: str) -> Column:
+    """JSON text of field `name` of the payload `value`, which was read as the variant `found`.
 
     NULL when the field is absent and ``null`` for a JSON null.  Strings come
     from the variant; numbers, objects and arrays are copied by the streaming
     JSON reader, which keeps a float a float (``10.0000`` reads as ``10.0``,
     as standard JSON readers do) where a variant would store a decimal.
     """
-    text = F.to_json(field(obj, name))
+    text = F.to_json(found)
     # The variant prints a decimal with an all-zero fraction as an integer
     # (10.0000 -> 10) and a number beyond 38 digits as a double; only
     # payloads that may hold such numbers take the streaming reader's copy.

@@ -16,11 +16,11 @@ JOBS = {
                    "completion_latency", "completion_latency_quantiles", "completion_rate_daily",
                    "check_turnaround"]),
         (published, ["publish_reports", "replay_reports", "published_latest_reports", "published_report_audit",
-                     "reconcile_reports", "merged_latest_reports"]),
+                     "reconcile_reports", "merged_latest_reports", "report_delivery_gaps"]),
         (quality, ["quarantine_summary", "sink_copies", "producer_retries", "late_messages",
                    "feed_throughput_hourly", "unknown_source_records", "feed_source_mismatch",
                    "near_duplicate_keys", "latest_result_tally", "daily_lots_approx", "status_count_changes",
-                   "blocking_status_records"]),
+                   "blocking_status_records", "check_result_flips"]),
     ]
     for name in names
 }

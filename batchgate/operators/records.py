@@ -42,7 +42,7 @@ def drop_null_records(df: DataFrame) -> DataFrame:
 def drop_copies(df: DataFrame) -> DataFrame:
     """Keep one row per message identity.
 
-    Planned as a hash aggregate with a map-side partial step, so a message
+    Planned as an aggregate with a map-side partial step, so a message
     copied many times collapses before the shuffle, and the shuffle is keyed
     by message identity, which spreads evenly whatever the lot sizes.
     """
@@ -58,15 +58,15 @@ def classify_messages(df: DataFrame, lenient: bool = False) -> DataFrame:
     usable).  `value` is kept only on unusable rows, so usable rows carry just
     the decoded fields through later shuffles.
     """
-    parse = J.lenient_object if lenient else J.strict_object
-    parsed = df.withColumn("_obj", parse("value"))
+    parse = J.lenient_fields if lenient else J.strict_fields
+    parsed = df.withColumn("_obj", parse("value", "source", "result", "count"))
     fields = parsed.select(
         *[c for c in df.columns if c != "value"],
         "value", "_obj",
         F.col("_obj").isNotNull().alias("_is_object"),
-        J.field(F.col("_obj"), "source").alias("_source"),
-        J.field(F.col("_obj"), "result").alias("_result"),
-        J.field(F.col("_obj"), "count").alias("_count"),
+        F.col("_obj.source").alias("_source"),
+        F.col("_obj.result").alias("_result"),
+        F.col("_obj.count").alias("_count"),
     )
     is_status = F.col("feed") == STATUS_FEED
     src = F.col("_source")
@@ -84,7 +84,7 @@ def classify_messages(df: DataFrame, lenient: bool = False) -> DataFrame:
         F.when(is_status, F.lit("status")).otherwise(F.lit("result")).alias("kind"),
         F.when(~is_status, source_text).alias("source"),
         F.when(~is_status & known_source, source_text).alias("slot_source"),
-        J.field_text(F.col("value"), F.col("_obj"), "result").alias("result"),
+        J.field_text(F.col("value"), F.col("_result"), "result").alias("result"),
         F.when(is_status, expected).alias("expected"),
         reason.alias("reason"),
         F.col("value"),
@@ -124,11 +124,10 @@ def validate_records(decoded: DataFrame) -> DataFrame:
 
 
 def fail_on_unusable(decoded: DataFrame) -> DataFrame:
-    """Strict mode: the same rows as `decoded`, but the job fails on the first unusable message."""
-    return decoded.withColumn(
-        "reason",
-        F.when(F.col("reason").isNotNull(),
-               F.raise_error(F.concat(F.lit("unusable message ("), F.col("reason"), F.lit(") in "),
-                                      F.col("table"), F.lit(" partition "), F.col("partition_id").cast("string"),
-                                      F.lit(" offset "), F.col("log_offset").cast("string")))),
-    )
+    """Strict mode: the same rows as `decoded`, but the job fails on the first unusable message.
+
+    The check is a filter, which no later pruning of columns removes.
+    """
+    message = F.concat(F.lit("unusable message ("), F.col("reason"), F.lit(") in "), F.col("table"), F.lit(" partition "),
+                       F.col("partition_id").cast("string"), F.lit(" offset "), F.col("log_offset").cast("string"))
+    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(True))

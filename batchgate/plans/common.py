@@ -23,10 +23,11 @@ class LotInputs:
 
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False,
                  rows_per_chunk: int | None = None, max_hot_keys: int | None = None,
-                 envelope: DataFrame | None = None):
+                 envelope: DataFrame | None = None, strict: bool = False):
         self.spark = spark
         self.root = root
         self.lenient = lenient
+        self.strict = strict
         # read at call time so a deployment (or a test) can tune conf
         self.rows_per_chunk = rows_per_chunk or conf.HOT_KEY_ROWS
         self.max_hot_keys = max_hot_keys or conf.MAX_BROADCAST_HOT_KEYS
@@ -42,7 +43,8 @@ class LotInputs:
     @cached_property
     def decoded(self) -> DataFrame:
         """Non-null, de-copied messages with decoded fields and an unusable-reason."""
-        return records.decoded_messages(self.envelope, lenient=self.lenient)
+        decoded = records.decoded_messages(self.envelope, lenient=self.lenient)
+        return records.fail_on_unusable(decoded) if self.strict else decoded
 
     @cached_property
     def usable(self) -> DataFrame:

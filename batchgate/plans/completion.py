@@ -79,9 +79,9 @@ def join_changelog(spark: SparkSession, root: str) -> DataFrame:
     return timeline.join_changelog(LotInputs(spark, root).timeline)
 
 
-def completion_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The full report log from stored feeds (flagship job)."""
-    return LotInputs(spark, root).reports
+def completion_reports(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The full report log from stored feeds (flagship job); `strict` fails on the first unusable message."""
+    return LotInputs(spark, root, strict=strict).reports
 
 
 def lenient_completion_reports(spark: SparkSession, root: str) -> DataFrame:

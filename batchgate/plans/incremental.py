@@ -67,14 +67,17 @@ def run_increment(spark: SparkSession, root: str, store: str, upper_bound: dt.da
     run_id = prev_id + 1
 
     env = tables.read_feeds(spark, root)
-    window = F.unix_micros("created_at") <= F.lit(bound)
+    # Compared with literals, so that files and row groups outside the window are passed over.
+    window = F.col("created_at") <= F.timestamp_micros(F.lit(bound))
     if prev_bound is not None:
-        window = window & (F.unix_micros("created_at") > F.lit(prev_bound))
+        window = window & (F.col("created_at") > F.timestamp_micros(F.lit(prev_bound)))
     inputs = LotInputs(spark, root, envelope=env.where(window))
     prev_state = spark.read.parquet(f"{store}/state/run_id={prev_id}") if runs else None
     run_keys = inputs.usable.select("key").distinct()
     seeds = prev_state.join(run_keys, "key", "left_semi") if prev_state is not None else None
-    tl = timeline.lot_timeline(inputs.usable, inputs.chunk_plan, seeds=seeds)
+    steps = work_folder(spark, "timeline")
+    timeline.lot_timeline(inputs.usable, inputs.chunk_plan, seeds=seeds).write.parquet(steps)
+    tl = spark.read.parquet(steps)
     reports = timeline.report_log(tl)
     reports.write.mode("overwrite").parquet(f"{store}/reports/run_id={run_id}")
 

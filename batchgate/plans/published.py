@@ -3,7 +3,7 @@ comparison and merge of published with recomputed latest reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_JSON_FIELDS
@@ -32,17 +32,18 @@ def publish_reports_to(spark: SparkSession, root: str, path: str) -> DataFrame:
 def decode_reports(raw: DataFrame) -> DataFrame:
     """Report messages (de-copied, non-null) with their payload fields decoded."""
     msgs = records.drop_copies(records.drop_null_records(raw))
-    parsed = msgs.withColumn("_obj", J.strict_object("value"))
+    names = ["batch_id", "checkCount", *SLOT_JSON_FIELDS.values(), "mesResult", "event"]
+    parsed = msgs.withColumn("_obj", J.strict_fields("value", *names))
     obj = F.col("_obj")
-    check_count = J.signed_int(J.string_value(J.field(obj, "checkCount")), "bigint")
+    check_count = J.signed_int(J.string_value(obj["checkCount"]), "bigint")
     return parsed.select(
         F.col("key").alias("batch_id"), "topic", "partition_id", "log_offset", "created_at", "value",
         obj.isNotNull().alias("parsed"),
-        J.string_value(J.field(obj, "batch_id")).alias("payload_batch_id"),
+        J.string_value(obj["batch_id"]).alias("payload_batch_id"),
         check_count.alias("check_count"),
-        *[J.field_text(F.col("value"), obj, f).alias(s) for s, f in SLOT_JSON_FIELDS.items()],
-        J.field_text(F.col("value"), obj, "mesResult").alias("mes_result"),
-        J.string_value(J.field(obj, "event")).alias("event"),
+        *[J.field_text(F.col("value"), obj[f], f).alias(s) for s, f in SLOT_JSON_FIELDS.items()],
+        J.field_text(F.col("value"), obj["mesResult"], "mesResult").alias("mes_result"),
+        J.string_value(obj["event"]).alias("event"),
     )
 
 
@@ -117,3 +118,25 @@ def merged_latest_reports(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("r.batch_id", "p.batch_id").alias("batch_id"),
         *[F.when(has_r, F.col(f"r.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in cols],
         F.when(has_r, F.lit("recomputed")).otherwise(F.lit("published")).alias("origin"))
+
+
+def report_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Lots with recomputed reports that never appeared on the report topic, and which revisions those are.
+
+    Payloads are compared as parsed JSON.  Distinct published payloads of a lot are
+    joined by their content, so a lot with very many messages is reduced first.
+    """
+    def content(value: str) -> Column:
+        return F.to_json(F.try_parse_json(value))
+
+    wanted = publish_reports(spark, root).select("key", "revision", content("value").alias("content"))
+    sent = (decode_reports(tables.read_reports(spark, root)).where("parsed")
+            .groupBy(F.col("batch_id").alias("key"), content("value").alias("content")).agg(F.count(F.lit(1)).alias("n")))
+    delivered = sent.select("key", "content", F.lit(True).alias("delivered"))
+    missing = F.array_sort(F.collect_list(F.when(F.col("delivered").isNull(), F.col("revision").cast("int"))))
+    gaps = (wanted.join(delivered, ["key", "content"], "left").groupBy("key")
+            .agg(F.count(F.lit(1)).alias("reports"), missing.alias("missing_revisions"))
+            .where(F.size("missing_revisions") > 0))
+    published = sent.groupBy("key").agg(F.sum("n").alias("published"))
+    return gaps.join(published, "key", "left").select(
+        F.col("key").alias("batch_id"), "reports", "missing_revisions", F.coalesce("published", F.lit(0)).alias("published"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchgate.conf import FEED_CHECK
+from batchgate.conf import FEED_CHECK, FEED_TABLES, REPORT_TABLE
 from batchgate.functions import json as J
 from batchgate.functions.order import utc_date, utc_hour_start
 from batchgate.operators import records, snapshot
@@ -43,11 +43,13 @@ def sink_copies(spark: SparkSession, root: str) -> DataFrame:
     """
     per_msg = all_tables(spark, root).groupBy("table", "partition_id", "log_offset").agg(
         F.count(F.lit(1)).alias("n"))
-    return per_msg.groupBy(F.col("table").alias("feed")).agg(
+    counts = per_msg.groupBy(F.col("table").alias("feed")).agg(
         F.sum("n").alias("row_count"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("n") > 1).alias("copied_messages"),
         (F.sum("n") - F.count(F.lit(1))).alias("extra_rows"))
+    names = spark.createDataFrame([(t,) for t in (*FEED_TABLES.values(), REPORT_TABLE)], "feed string")
+    return names.join(counts, "feed", "left").na.fill(0)
 
 
 def producer_retries(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +119,7 @@ def near_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     gathers only its distinct spellings.
     """
     env = records.drop_copies(records.drop_null_records(tables.read_feeds(spark, root)))
-    norm = F.upper(F.regexp_replace("key", r"^[ \t]+|[ \t]+$", ""))
+    norm = F.upper(F.btrim("key", F.lit(" \t")))
     per_key = env.groupBy(norm.alias("normalized"), "key").agg(F.count(F.lit(1)).alias("n"))
     return (per_key.groupBy("normalized")
             .agg(F.array_sort(F.collect_list("key")).alias("variants"), F.sum("n").alias("messages"))
@@ -140,11 +142,12 @@ def daily_lots_approx(spark: SparkSession, root: str, lg_config_k: int = 14) ->
 
     Sketches merge partially on the map side and hold at most 2^lg_config_k
     registers per group; small groups stay in exact list mode.
+    Sketches pass over empty strings, so lot ids get a prefix.
     """
     inputs = LotInputs(spark, root)
     env = records.drop_copies(records.drop_null_records(inputs.envelope))
     return (env.groupBy(utc_date("created_at").alias("activity_day"), F.col("table").alias("feed"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_config_k)).alias("approx_lots")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("lot "), "key"), lg_config_k)).alias("approx_lots")))
 
 
 def status_count_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -177,3 +180,28 @@ def blocking_status_records(spark: SparkSession, root: str) -> DataFrame:
     bad = is_status & F.col("reason").isin("invalid_json", "bad_count")
     blocks = (F.col("_results_before") > 0) | F.coalesce(F.col("_next_kind") == "result", F.lit(False))
     return both.where(bad & blocks).select("key", "partition_id", "log_offset", "created_at", "reason", "value")
+
+
+def check_result_flips(spark: SparkSession, root: str) -> DataFrame:
+    """How often a check changed its verdict on a lot, per check and UTC day.
+
+    The verdict is a result that is a string, or the string in its field `verdict`.
+    """
+    inputs = LotInputs(spark, root)
+    result = F.parse_json("result")
+    inner = F.when(F.startswith(F.ltrim("result"), F.lit("{")), F.try_variant_get(result, "$.verdict", "variant"))
+    verdict = F.coalesce(J.string_value(result), J.string_value(inner))
+    told = (inputs.feed("result").where(F.col("slot_source").isNotNull()).withColumn("verdict", verdict)
+            .where(F.col("verdict").isNotNull()))
+    checks = list(FEED_CHECK.values())
+    folded = running_fold(told, "key", inputs.chunk_plan, prev_lasts={
+        f"_before_{c}": F.when(F.col("slot_source") == c, F.col("verdict")) for c in checks})
+    before = F.coalesce(*(F.when(F.col("slot_source") == c, F.col(f"_before_{c}")) for c in checks))
+    flips = folded.withColumn("before", before).where(F.col("before") != F.col("verdict"))
+
+    def turned(old: str, new: str):
+        return F.count_if((F.col("before") == old) & (F.col("verdict") == new))
+
+    return flips.groupBy(F.col("slot_source").alias("check_name"), utc_date("created_at").alias("flip_day")).agg(
+        F.count(F.lit(1)).alias("flips"), turned("FAIL", "PASS").alias("fail_to_pass"),
+        turned("PASS", "FAIL").alias("pass_to_fail"), F.count_distinct("key").alias("lots"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from batchgate.jobs import JOBS
 from tests.helpers import duck_rows
 
@@ -15,8 +17,9 @@ def _views(duck, root):
         duck.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
 
 
-def test_daily_lots_within_error(spark, duck, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_daily_lots_within_error(spark, duck, data_dir, size):
+    root = f"{data_dir}/{size}"
     _views(duck, root)
     exact = {(r["d"], r["feed"]): r["n"] for r in duck_rows(duck, """
         SELECT CAST(timezone('UTC', created_at) AS DATE) AS d, feed, count(DISTINCT key) AS n FROM (

@@ -56,7 +56,31 @@ def test_strict_mode_fails_on_first_unusable(spark, scratch):
     msgs = [{"feed": "spc", "key": "K", "value": "not json"}]
     root = write_feeds(spark, scratch, msgs)
     with pytest.raises(Exception, match="unusable message"):
-        records.fail_on_unusable(LotInputs(spark, root).decoded).collect()
+        records.fail_on_unusable(LotInputs(spark, root).decoded).count()
+    with pytest.raises(Exception, match="unusable message"):
+        JOBS["completion_reports"](spark, root, strict=True).count()
+
+
+def test_long_and_deep_payloads_are_usable(spark, scratch):
+    """Payloads made up for the test: a long string, deep nesting and a repeated name."""
+    results = ['"' + "x" * 21_000_000 + '"', "[" * 1100 + "]" * 1100, '1,"result":2']
+    msgs = [{"feed": "spc", "key": f"K{i}", "value": f'{{"source":"SPC","result":{r}}}', "seq": i + 1}
+            for i, r in enumerate(results)]
+    root = write_feeds(spark, scratch, [*msgs, {"feed": "spc", "key": "T", "value": '{"source":"SPC","result":1}]', "seq": 9}])
+    assert [r.key for r in JOBS["validate_records"](spark, root).collect()] == ["T"]
+    got = {r.key: r.n for r in JOBS["decode_results"](spark, root).selectExpr("key", "length(result) AS n").collect()}
+    assert got == {"K0": 21_000_002, "K1": 2200, "K2": 1}
+
+
+def test_flips_and_delivery_gaps(spark, scratch):
+    """Lots made up for the test."""
+    sent = [("status", '{"count":"1","result":"m"}'), *(("spc", f'{{"source":"SPC","result":{v}}}')
+                                                       for v in ('"FAIL"', '{"verdict":"PASS"}', "3", '"PASS"', '"FAIL"'))]
+    root = write_feeds(spark, scratch, [{"feed": f, "key": "A", "value": v, "seq": i} for i, (f, v) in enumerate(sent)])
+    [flip] = JOBS["check_result_flips"](spark, root).collect()
+    assert (flip.check_name, flip.flips, flip.fail_to_pass, flip.pass_to_fail, flip.lots) == ("SPC", 2, 1, 1, 1)
+    [gap] = JOBS["report_delivery_gaps"](spark, root).collect()
+    assert (gap.batch_id, gap.reports, gap.missing_revisions, gap.published) == ("A", 1, [1], 0)
 
 
 def test_lenient_reader_accepts_loose_json(spark, scratch):
