@@ -24,7 +24,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +62,7 @@ class Signatures:
     def __init__(self, least: Fraction, parts: int = 1, spare: int = 0):
         self.least, self.parts, self.spare = least, parts, spare
         self.edges = [1]
-        self.cut: dict[int, tuple[int, int]] = {}
+        self.cut: dict[int, tuple[int, int, int]] = {}
 
     def most_apart(self, size: int) -> int:
         """Hashes that a set of this size and any linked, no smaller one differ in at most."""
@@ -74,21 +74,20 @@ class Signatures:
             self.edges.append(int(self.edges[-1] / self.least) + 1)
         return int(np.searchsorted(self.edges, size, "right")) - 1
 
-    def groups(self, band: int) -> tuple[int, int]:
-        """Groups of parts for a band, and how many of them may have a weak subset.
+    def groups(self, band: int) -> tuple[int, int, int]:
+        """Groups of parts for a band, how many of them may have a weak subset, and how few hashes make it weak.
 
-        A subset of fewer than two hashes is weak: very many sets share it.  With that
-        many groups more than needed, linked sets also share a subset that isn't weak.
+        Very many sets share a subset of one hash or none.  With that many groups more
+        than needed, linked sets also share a subset that isn't weak.
         """
         if band not in self.cut:
             least = self.most_apart(self.edges[band + 1] - 1) // (self.spare + 1) + 1
-            self.cut[band] = least, 0
-            for more in range(1, least + 1):
-                n = least + more
-                mean = self.edges[band] * (self.parts - self.spare) / self.parts / n
-                weak = n * math.comb(self.parts, self.spare) * math.exp(-mean) * (1 + mean)
+            self.cut[band] = least, 0, 0
+            for few, more in product((2, 1), range(1, least + 1)):
+                mean = self.edges[band] * (self.parts - self.spare) / self.parts / (least + more)
+                weak = (least + more) * math.comb(self.parts, self.spare) * math.exp(-mean) * (1 + mean * (few - 1))
                 if more >= weak + 2 * math.sqrt(weak):
-                    self.cut[band] = n, more
+                    self.cut[band] = least + more, more, few
                     break
         return self.cut[band]
 
@@ -100,13 +99,13 @@ class Signatures:
         high = found >> np.uint64(32)
         out = []
         for b in (band, band - 1) if band else (band,):
-            groups, spared = self.groups(b)
+            groups, spared, few = self.groups(b)
             n = groups * self.parts
             cuts = np.searchsorted((high * np.uint64(n)) >> np.uint64(32), np.arange(n + 1, dtype=np.uint64))
             held = np.diff(cuts).reshape(groups, self.parts)
             part = mix(np.diff(sums[cuts]) + np.arange(n, dtype=np.uint64) * _SALT).reshape(groups, self.parts)
             subsets = list(map(list, combinations(range(self.parts), self.parts - self.spare)))
-            filled = np.stack([held[:, chosen].sum(axis=1) > 1 for chosen in subsets])
+            filled = np.stack([held[:, chosen].sum(axis=1) >= few for chosen in subsets])
             if (~filled.all(axis=0)).sum() > spared:
                 filled[:] = True
             for k, chosen in enumerate(subsets):
