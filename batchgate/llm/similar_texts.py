@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from batchgate.llm.spans import BLANK, blocks, hash_spans, mix, sequence_hashes, text_bytes, word_spans
-from batchgate.llm.tables import components, map_batches, saved
+from batchgate.llm.tables import components, discard, map_batches, saved
 
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, signatures array<long>"
 _SALT = np.uint64(0xA0761D6478BD642F)
@@ -216,12 +216,15 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
     a document and return a row; rows without doc_id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    profiles = saved(_profiles(docs, words, least), "profiles")
-    classes = profiles.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
+    # The signatures are the bulk, and go once those that are shared are known.
+    signed = saved(_profiles(docs, words, least), "signatures")
+    profiles = saved(signed.drop("signatures"), "profiles")
+    classes = signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
     same = Window.partitionBy("key")
     shared = saved(classes.select("node", F.explode("signatures").alias("key"))
                    .withColumn("size", F.count("*").over(same)).where("size > 1"), "signatures")
+    discard(signed)
     # The set whose signatures most others have is compared first: links to it settle most of a group.
     ranks = shared.groupBy("node").agg(F.sum("size").alias("rank"))
     members = saved(shared.join(ranks, "node").select("key", "node", "rank", F.col("node").alias("home")), "members")
@@ -248,7 +251,8 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
                            .where("linked").select("centre", "node", "linked"), "compared"))
         members = left.where(F.col("sharing") > FEW)
     links = [x.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b")) for x in found]
-    whole = profiles.join(classes.drop("signatures"), ["n_shingles", "set_a", "set_b"], "left")
+    stands = profiles.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("node"))
+    whole = profiles.join(stands, ["n_shingles", "set_a", "set_b"], "left")
     if not links:
         reached = whole.withColumn("component", F.lit(None).cast(T.LongType()))
     else:

@@ -42,7 +42,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.written_to = path
+    return table
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a table that `saved` has written and nothing reads any more."""
+    place = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df.written_to)
+    place.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
