@@ -230,7 +230,7 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
     members = saved(shared.join(ranks, "node").select("key", "node", "rank", F.col("node").alias("home")), "members")
     sets = saved(_sets(docs.join(ranks.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words)
                  .dropDuplicates(["node"]), "sets")
-    found = []
+    found, spent = [], members
     while not members.isEmpty():
         centres = members.groupBy("key").agg(F.max(F.struct("rank", "node", "home")).alias("top"), F.count("*").alias("n"))
         pairs = (members.join(centres, "key").where("node <> top.node")
@@ -238,7 +238,8 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
                  .agg(F.first("rank").alias("rank"), F.min("home").alias("home"), F.min("top.home").alias("centre_home"),
                       (F.max("n") > 2).alias("others")))
         compared = saved(_compare(pairs, sets, least), "compared")
-        found.append(compared)
+        found.append(saved(compared.where("linked").select("centre", "node", "linked"), "links"))
+        discard(spent)
         keys = [compared.select("centre", "node", "rank", "home", "size", "apart", F.lit(outside).alias("outside"),
                                 (F.col("apart") - F.size(kind)).alias("more"), F.explode(kind).alias("key"))
                 for kind, outside in (("keys", False), ("reach", True))]
@@ -249,7 +250,8 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
                      .withColumn("sharing", F.count("*").over(same)).where("open").drop("open"), "members")
         found.append(saved(_compare(_few_pairs(left.where(F.col("sharing") <= FEW), least), sets, least)
                            .where("linked").select("centre", "node", "linked"), "compared"))
-        members = left.where(F.col("sharing") > FEW)
+        discard(compared)
+        spent, members = left, left.where(F.col("sharing") > FEW)
     links = [x.where("linked").select(F.col("centre").alias("a"), F.col("node").alias("b")) for x in found]
     stands = profiles.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(F.min("doc_id").alias("node"))
     whole = profiles.join(stands, ["n_shingles", "set_a", "set_b"], "left")
