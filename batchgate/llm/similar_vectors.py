@@ -1,9 +1,11 @@
-"""Groups of near-identical vectors, found by passes over randomly projected orders.
+"""Groups of near-identical vectors, found by passes that each deal them into other cells.
 
-In each pass every vector gets BITS signs of random projections, and all vectors are
-ordered by them; each is compared with the next WINDOW ones only.  Similar vectors
-share long prefixes of signs and meet in some pass; verified pairs of all passes are
-united into groups.  Equal vectors count as one with copies.
+A pass draws vectors from a sample as pivots, and every vector goes to the cell of the
+pivot nearest to it.  Where vectors crowd, so do the pivots, and cells stay small.
+Vectors of the same and of neighbouring cells are compared; similar ones meet in some
+pass.  Passes go on until several in a row link no groups that were still apart.  How
+many that takes depends on the vectors; a pair that no pass brought together is missed.
+Equal vectors count as one with copies.
 
 The links inside a group are then counted without comparing all its pairs: vectors
 within half the largest angle of the group's mean all link with each other.  Only
@@ -12,16 +14,25 @@ those farther out are compared with their group, in blocks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from batchgate.llm.tables import components, map_batches, saved
 
-PASSES, BITS, WINDOW = 16, 48, 8
+#: Passes dealt at once, and how many such rounds in a row must find nothing new.
+PASSES, QUIET = 4, 2
+#: Vectors that a cell and a bucket of cells have on average, and those compared with each other and the next as many.
+CELL, BUCKET, STRIP = 256, 2048, 512
+#: Numbers in the sample that pivots are drawn from.
+SAMPLE = 1 << 22
+#: Signs that order the vectors of a cell.
+BITS = 30
 #: Rows compared in one group of a task.
 BLOCK = 2048
 
@@ -34,52 +45,101 @@ def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _ordered(nodes: DataFrame) -> DataFrame:
-    """Every vector once for each pass, with its position in the order of all."""
-    def project(batches):
+@dataclass
+class Cells:
+    """Cells around pivots in two levels, and where the buckets of cells begin."""
+    top: np.ndarray
+    low: np.ndarray
+    #: Where the lower pivots of each upper one begin.
+    starts: np.ndarray
+    planes: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def around(cls, sample: np.ndarray, total: int, seed: int) -> Cells:
+        """Cells for `total` vectors that are spread like those of the sample."""
+        rng = np.random.default_rng(seed)
+        rows = sample[rng.permutation(len(sample))]
+        share = min(1 / CELL * total / len(rows), 1 / 4)
+        top = rows[:max(1, round(np.sqrt(share * len(rows))))]
+        home = (rows @ top.T).argmax(axis=1)
+        own = [np.flatnonzero(home == t) for t in range(len(top))]
+        chosen = [x[:max(1, round(share * len(x)))] if len(x) else np.array([t]) for t, x in enumerate(own)]
+        cells = cls(top, rows[np.concatenate(chosen)], np.cumsum([0, *map(len, chosen)]),
+                    rng.standard_normal((rows.shape[1], BITS)).astype(np.float32), np.zeros(0, np.int64))
+        buckets = max(1, min(total // BUCKET, len(rows) // 8))
+        cells.edges = np.sort(cells.keys(rows))[np.arange(1, buckets) * len(rows) // buckets]
+        return cells
+
+    def keys(self, rows: np.ndarray) -> np.ndarray:
+        """The cell of each vector, followed by on which sides of the pivot it lies."""
+        home = (rows @ self.top.T).argmax(axis=1)
+        cell = np.zeros(len(rows), np.int64)
+        for t in np.unique(home):
+            own = np.flatnonzero(home == t)
+            cell[own] = self.starts[t] + (rows[own] @ self.low[self.starts[t]:self.starts[t + 1]].T).argmax(axis=1)
+        return cell << BITS | ((rows - self.low[cell]) @ self.planes > 0) @ (1 << np.arange(BITS, dtype=np.int64))
+
+
+def _unite(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Groups, each named by its first member, after linking members a with b."""
+    while (apart := group[a] != group[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
+def _meetings(nodes: DataFrame, passes: list[Cells], least: float) -> DataFrame:
+    """Links (a, b) that join all vectors found similar in some pass, at most one for each vector and pass."""
+    def deal(batches):
         for batch in batches:
             if batch.num_rows:
-                rows = unit_rows(batch.column("vector"))
-                for n in range(PASSES):
-                    planes = np.random.default_rng(n).standard_normal((rows.shape[1], BITS))
-                    keys = ((rows @ planes) > 0) @ (1 << np.arange(BITS, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), n, np.int32)), pa.array(keys), *batch.columns],
-                                                     ["pass", "key", *batch.schema.names])
-
-    def number(batches):
-        bucket, upto = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("pass", "node", "vector")), pa.array(np.full(batch.num_rows, bucket, np.int32)),
-                 pa.array(np.arange(upto, upto + batch.num_rows))], ["pass", "node", "vector", "bucket", "place"])
-            upto += batch.num_rows
-
-    vector = nodes.schema["vector"].dataType.simpleString()
-    keyed = map_batches(nodes.select("node", "vector"), project, f"pass int, key long, node long, vector {vector}")
-    placed = saved(map_batches(keyed.repartitionByRange("pass", "key", "node").sortWithinPartitions("pass", "key", "node"),
-                               number, f"pass int, node long, vector {vector}, bucket int, place long"), "projections")
-    buckets = placed.groupBy("bucket").count()
-    before = buckets.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("before"))
-    return placed.join(before, "bucket").select("pass", "node", "vector", (F.col("before") + F.col("place")).alias("at"))
-
-
-def _neighbours(nodes: DataFrame, least: float) -> DataFrame:
-    """Verified pairs (a, b) among vectors at most WINDOW places apart in some pass."""
-    block = F.floor(F.col("at") / BLOCK)
-    first = (F.col("at") % BLOCK < WINDOW) & (block > 0)
-    dealt = _ordered(nodes).withColumn("block", F.explode(F.when(first, F.array(block, block - 1)).otherwise(F.array(block))))
+                rows = unit_rows(batch.column("vector")).astype(np.float32)
+                for n, cells in enumerate(passes):
+                    keys = cells.keys(rows)
+                    bucket = np.searchsorted(cells.edges, keys, "right")
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), n, np.int32)), pa.array(bucket), pa.array(keys),
+                                                      *batch.columns], ["pass", "bucket", "key", *batch.schema.names])
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("at")
-        rows, node, turn = unit_rows(table.column("vector")), table.column("node").to_numpy(), table.column("pass").to_numpy()
-        a, b = [], []
-        for step in range(1, min(WINDOW, len(rows) - 1) + 1):
-            near = np.flatnonzero((np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= least) & (turn[:-step] == turn[step:]))
-            a.append(node[near])
-            b.append(node[near + step])
-        return pa.table({"a": np.concatenate([node[:0], *a]), "b": np.concatenate([node[:0], *b])})
+        table = table.sort_by([("key", "ascending"), ("node", "ascending")])
+        rows, node = unit_rows(table.column("vector")), table.column("node").to_numpy()
+        group = np.arange(len(rows))
+        for at in range(0, len(rows), STRIP):
+            a, b = np.nonzero(rows[at:at + STRIP] @ rows[at:at + 2 * STRIP].T >= least)
+            group = _unite(group, a + at, b + at)
+        linked = group != np.arange(len(rows))
+        return pa.table({"a": node[group[linked]], "b": node[linked]})
 
-    return dealt.groupBy("block").applyInArrow(compare, "a long, b long")
+    vector = nodes.schema["vector"].dataType.simpleString()
+    dealt = map_batches(nodes.select("node", "vector"), deal, f"pass int, bucket long, key long, node long, vector {vector}")
+    return dealt.groupBy("pass", "bucket").applyInArrow(compare, "a long, b long")
+
+
+def _groups(nodes: DataFrame, total: int, size: int, least: float) -> DataFrame:
+    """Groups (id, component) of `total` vectors of one size, without those that link with nothing."""
+    drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(total)) < max(1, SAMPLE // size)).select("node", "vector").toArrow()
+    sample = unit_rows(drawn.sort_by("node").column("vector")).astype(np.float32) if drawn.num_rows else np.eye(1, size, dtype=np.float32)
+    groups, quiet = None, 0
+    for turn in count():
+        passes = [Cells.around(sample, total, turn * PASSES + n) for n in range(PASSES)]
+        links = saved(_meetings(nodes, passes, least), "meetings")
+        if groups is not None:
+            for end in ("a", "b"):
+                of = groups.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}"))
+                links = links.join(of, end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+            links = links.where("of_a <> of_b").select("a", "b")
+        if links.isEmpty():
+            quiet += 1
+            if quiet == QUIET or total <= 2 * STRIP:
+                return groups if groups is not None else links.toDF("id", "component")
+            continue
+        quiet = 0
+        groups = saved(components(links if groups is None else links.unionByName(groups.toDF("a", "b"))), "groups")
+        if total <= 2 * STRIP:
+            return groups
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -139,15 +199,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     marked = rows.withColumn("key", F.when(sound, F.sha2(F.to_json("embedding"), 256)))
     nodes = saved(marked.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "vectors")
-    found = []
-    for (size,) in nodes.select(F.size("vector")).distinct().collect():
-        found.append(_neighbours(nodes.where(F.size("vector") == size), least))
+    found = [_groups(nodes.where(F.size("vector") == size), total, size, least)
+             for size, total in nodes.groupBy(F.size("vector")).count().where("count > 1").collect()]
     reached = nodes.select("key", "node", F.col("node").alias("component"), (F.col("copies") - 1).alias("links"))
     if found:
-        links = found[0]
-        for more in found[1:]:
-            links = links.unionByName(more)
-        groups = components(links.distinct()).withColumnRenamed("id", "node")
+        groups = reduce(DataFrame.unionByName, found).withColumnRenamed("id", "node")
 
         def unit(batches):
             for batch in batches:

@@ -166,6 +166,25 @@ def test_vectors(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(len(odd)))
 
 
+def test_vectors_in_a_crowded_direction(spark):
+    """A third of the vectors have a cosine of about 0.9 with each other, and some have a near copy."""
+    rng = np.random.default_rng(3)
+    rows = rng.standard_normal((6000, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[:2000] = rows[-1] * 0.9 ** 0.5 + rows[:2000] * 0.1 ** 0.5
+    rows[1000:1400] = rows[:400] + rng.standard_normal((400, 64)) * 0.035
+    rows[4000:4400] = rows[3000:3400] + rng.standard_normal((400, 64)) * 0.035
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    least = np.arange(len(rows))
+    while (after := np.array([least[near].min() for near in linked])).tolist() != least.tolist():
+        least = after
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table).collect()}
+    wrong = [i for i in range(len(rows)) if got[i] != (linked[i].sum() - 1, least[i])]
+    assert (least != np.arange(len(rows))).sum() > 600 and not wrong
+
+
 def test_quality_and_language_on_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
