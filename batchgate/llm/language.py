@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from batchgate.llm.spans import LOWER, blocks, text_bytes
 from batchgate.llm.tables import map_batches, saved
 
-#: Texts that trigrams are counted in at most, those whose id hashes lowest.
+#: Texts of each language that trigrams are counted in, on average; of a rarer language, all.
 SAMPLE = 4_000
 BUCKETS = 1 << 15
 #: Texts that a host or domain must have to outweigh what lies above it.
@@ -52,10 +52,10 @@ class TrigramModel:
 
 
 def train_trigrams(texts: DataFrame) -> TrigramModel:
-    """Count trigrams by language in a bounded sample of (id, text, lang)."""
+    """Count trigrams by language in (id, text, lang), with a bounded sample of each language."""
     known = texts.where("id is not null and text is not null and lang is not null")
-    chosen = known.select(F.col("id").alias("chosen")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-    rows = known.join(F.broadcast(chosen), F.col("id") == F.col("chosen")).select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    rows = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("id"), "size") < SAMPLE).select("lang", "text")
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

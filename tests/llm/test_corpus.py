@@ -198,6 +198,11 @@ def test_quality_and_language_on_held_out_texts(spark, data_dir):
     assert (found["lang"] == found["language"]).mean() > 0.97
 
 
+def test_rare_languages_are_known(spark):
+    texts = spark.range(40_000).selectExpr("id", "'some words' AS text", "CASE id WHEN 7 THEN 'sv' ELSE 'en' END AS lang")
+    assert train_trigrams(texts).languages == ["en", "sv"]
+
+
 def test_empty_tables(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = os.environ["TOKENIZER_DIR"]
