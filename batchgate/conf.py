@@ -31,9 +31,9 @@ MAX_REPORT_MESSAGE_BYTES = 209_715_200
 # Message order inside a lot: producer time, then the message's identity.
 ORDER_COLUMNS = ("created_at", "topic", "partition_id", "log_offset")
 
-# Rows of one lot processed by one task before the lot's timeline is split
-# into time chunks (see operators.scan).  Lots above this are "hot".
+# Messages of one lot that one task handles.  Lots above this are "hot" and are
+# cut into pieces (see operators.scan).
 HOT_KEY_ROWS = 2_000_000
-# Upper bound on the number of hot lots whose chunk plan is broadcast; with
+# Upper bound on the number of hot lots whose cuts are broadcast; with
 # HOT_KEY_ROWS rows each, this covers inputs of 2e11 messages.
 MAX_BROADCAST_HOT_KEYS = 100_000

@@ -20,7 +20,14 @@ SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 OBJECT_START = r"^[ \t\n\r]*\{"
 
 # The reader's own limits would drop valid payloads; a report message may have 200 MiB.
-STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "maxStringLen": "2000000000", "maxNestingDepth": "1000000"}
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                       "maxStringLen": "2000000000", "maxNestingDepth": "1000000"}
+
+# A JSON string, written so that long ones need no recursion.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+# Numbers that a variant doesn't give back as they were: all-zero fractions, exponents and more than 38 digits.
+_ODD_NUMBER = r"[0-9]\.0+([^0-9]|$)|[0-9]{38}|[:,\[\s]-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\s*[,\]}]"
 
 # Options of the JSON reader that accept the loose syntax of lenient parsers.
 LENIENT_JSON_OPTIONS = {
@@ -66,31 +73,37 @@ def lenient_fields(value: Column | str, *names: str) -> Column:
     return F.when(value.rlike(OBJECT_START) & parsed.isNotNull(), fields)
 
 
-def json_text(v: Column) -> Column:
-    """JSON text of a variant (`null` for a JSON null, NULL for SQL NULL)."""
-    return F.to_json(v)
+def _exact_text(value: Column, name: str) -> Column:
+    """JSON text of field `name`, which holds no string, with every number as the payload writes it.
+
+    Numbers outside strings are turned into strings that start with a control
+    character, which no JSON text holds as such, and back after reading.
+    """
+    parted = F.replace(F.regexp_replace(value, f"({_STRING})|({_NUMBER})", "$1\u0001$2\u0002"), F.lit("\u0001\u0002"), F.lit(""))
+    quoted = F.replace(F.replace(parted, F.lit("\u0001"), F.lit('"\\u0001')), F.lit("\u0002"), F.lit('"'))
+    text = F.from_json(quoted, f"struct<`{name}` string>", STRICT_JSON_OPTIONS)[name]
+    return F.regexp_replace(text, f'^\u0001({_NUMBER})$|"\\\\u0001({_NUMBER})"', "$1$2")
 
 
 def field_text(value: Column | str, found: Column, name: str) -> Column:
-    """JSON text of field `name` of the payload `value`, which was read as the variant `found`.
+    """JSON text of field `name` of the payload `value`, whose fields were read as the struct of variants `found`.
 
-    NULL when the field is absent and ``null`` for a JSON null.  Strings come
-    from the variant; numbers, objects and arrays are copied by the streaming
-    JSON reader, which keeps a float a float (``10.0000`` reads as ``10.0``,
-    as standard JSON readers do) where a variant would store a decimal.
+    NULL when the field is absent and ``null`` for a JSON null.  Numbers keep
+    their digits.  A value that no variant can hold, such as an object that
+    repeats a name, is copied from the payload.
     """
-    text = F.to_json(found)
-    # The variant prints a decimal with an all-zero fraction as an integer
-    # (10.0000 -> 10) and a number beyond 38 digits as a double; only
-    # payloads that may hold such numbers take the streaming reader's copy.
-    odd_number = _col(value).rlike(r"[0-9]\.0+([^0-9eE]|$)|[0-9]{38}")
-    simple = F.startswith(text, F.lit('"')) | (text == "null") | ~odd_number
-    return F.when(simple, text).otherwise(F.coalesce(F.get_json_object(_col(value), f"$.{name}"), text))
+    value = _col(value)
+    text = F.to_json(found[name])
+    simple = is_json_string(found[name]) | (text == "null")
+    hidden = found.isNotNull() & text.isNull() & F.contains(value, F.lit(f'"{name}"'))
+    return (F.when(hidden | (~simple & value.rlike(_ODD_NUMBER)), F.coalesce(_exact_text(value, name), text))
+            .otherwise(text))
 
 
 def is_json_string(v: Column) -> Column:
-    """True when the variant holds a JSON string."""
-    return F.startswith(F.to_json(v), F.lit('"'))
+    """True when the variant holds a JSON string (a number too large for a double prints like one)."""
+    text = F.to_json(v)
+    return F.startswith(text, F.lit('"')) & (~text.isin('"Infinity"', '"-Infinity"') | (F.schema_of_variant(v) == "STRING"))
 
 
 def string_value(v: Column) -> Column:
@@ -98,11 +111,6 @@ def string_value(v: Column) -> Column:
     return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def text_or_json(v: Column) -> Column:
-    """A JSON string's characters as given; any other value as its JSON text."""
-    return F.when(is_json_string(v), F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
-
-
 def signed_int(s: Column, type_name: str = "int") -> Column:
     """Integer from text of an optional sign and ASCII digits within `type_name`; else NULL."""
     return F.when(s.rlike(SIGNED_DIGITS), s.try_cast(type_name))
@@ -119,3 +127,18 @@ def json_type(v: Column) -> Column:
         .when(t == "VOID", F.lit("null"))
         .otherwise(F.lit("number"))
     )
+
+
+def canonical(text: Column | str) -> Column:
+    """JSON text in one form for equal values: sorted names, and numbers by value (``10``, ``10.0`` and ``1e1`` agree)."""
+    text = _col(text)
+    plain = F.coalesce(F.to_json(F.try_parse_json(text)), text)
+    tokens = F.regexp_extract_all(plain, F.lit(f'{_STRING}|{_NUMBER}|[^"0-9-]+'), F.lit(0))
+
+    def by_value(token: Column) -> Column:
+        number = token.try_cast("double")
+        whole = (number == F.floor(number)) & (F.abs(number) < 1e37)
+        return F.when(token.rlike("^-?[0-9].*[.E]"), F.when(whole, number.cast("decimal(38,0)").cast("string"))
+                      .otherwise(number.cast("string"))).otherwise(token)
+
+    return F.when(plain.rlike(r"[0-9]\.[0-9]|[0-9]E"), F.array_join(F.transform(tokens, by_value), "")).otherwise(plain)

@@ -44,9 +44,10 @@ def drop_copies(df: DataFrame) -> DataFrame:
 
     Planned as an aggregate with a map-side partial step, so a message
     copied many times collapses before the shuffle, and the shuffle is keyed
-    by message identity, which spreads evenly whatever the lot sizes.
+    by message identity, which spreads evenly whatever the lot sizes.  Copies
+    share their lot id; with it in the key, filters by lot reach the scan.
     """
-    return df.dropDuplicates(IDENTITY)
+    return df.dropDuplicates([*IDENTITY, "key"])
 
 
 def classify_messages(df: DataFrame, lenient: bool = False) -> DataFrame:
@@ -60,32 +61,32 @@ def classify_messages(df: DataFrame, lenient: bool = False) -> DataFrame:
     """
     parse = J.lenient_fields if lenient else J.strict_fields
     parsed = df.withColumn("_obj", parse("value", "source", "result", "count"))
+    obj = F.col("_obj")
+    is_status = F.col("feed") == STATUS_FEED
     fields = parsed.select(
-        *[c for c in df.columns if c != "value"],
-        "value", "_obj",
-        F.col("_obj").isNotNull().alias("_is_object"),
-        F.col("_obj.source").alias("_source"),
-        F.col("_obj.result").alias("_result"),
-        F.col("_obj.count").alias("_count"),
+        *[c for c in df.columns if c != "value"], "value",
+        obj.isNotNull().alias("_is_object"),
+        F.when(~is_status, J.is_json_string(obj["source"])).alias("_named"),
+        F.when(~is_status, F.when(J.is_json_string(obj["source"]), J.string_value(obj["source"]))
+               .otherwise(J.field_text("value", obj, "source"))).alias("_source"),
+        J.field_text("value", obj, "result").alias("_result"),
+        F.when(is_status, J.signed_int(J.string_value(obj["count"]))).alias("_expected"),
     )
-    is_status = F.col("feed") == STATUS_FEED
-    src = F.col("_source")
-    source_text = J.text_or_json(src)
-    known_source = J.is_json_string(src) & source_text.isin(*KNOWN_SOURCES)
-    expected = J.signed_int(J.string_value(F.col("_count")))
+    source = F.col("_source")
+    known_source = F.coalesce(F.col("_named") & source.isin(*KNOWN_SOURCES), F.lit(False))
     reason = (
         F.when(~F.col("_is_object"), F.lit("invalid_json"))
-        .when(~is_status & src.isNull(), F.lit("missing_source"))
-        .when(is_status & expected.isNull(), F.lit("bad_count"))
+        .when(~is_status & source.isNull(), F.lit("missing_source"))
+        .when(is_status & F.col("_expected").isNull(), F.lit("bad_count"))
         .when(F.col("_result").isNull() & (is_status | known_source), F.lit("missing_result"))
     )
     out = fields.select(
         *[c for c in df.columns if c != "value"],
         F.when(is_status, F.lit("status")).otherwise(F.lit("result")).alias("kind"),
-        F.when(~is_status, source_text).alias("source"),
-        F.when(~is_status & known_source, source_text).alias("slot_source"),
-        J.field_text(F.col("value"), F.col("_result"), "result").alias("result"),
-        F.when(is_status, expected).alias("expected"),
+        source.alias("source"),
+        F.when(known_source, source).alias("slot_source"),
+        F.col("_result").alias("result"),
+        F.col("_expected").alias("expected"),
         reason.alias("reason"),
         F.col("value"),
     )

@@ -2,151 +2,149 @@
 
 Many answers need a lot's state *after each message*: results received so
 far, the latest result per check, the latest status, reports emitted so far.
-A plain window partitioned by lot sends each lot to one task, which breaks
-down when one lot (a calibration lot, a placeholder key like ``TEST``) holds
-a large share of all messages.
-
-`running_fold` computes the same values as a segmented prefix scan:
-
-1. `plan_chunks` finds hot lots (more than `rows_per_chunk` messages) with a
-   map-side-combined count, and gives each a time-chunk width so that its
-   chunks hold about `rows_per_chunk` messages.  Other lots form one chunk.
-   The hot-lot table holds at most total_rows / rows_per_chunk rows; it is
-   written to the checkpoint folder, its size checked, and broadcast only
-   under `max_hot_keys` rows (otherwise joined by shuffle).
-2. A grouped aggregate per (lot, chunk) - partial aggregation first - gives
-   each chunk's totals and last values.
-3. A window over the chunk summaries (one row per chunk) turns them into the
-   carry-in of every chunk.
-4. The messages are windowed per (lot, chunk) and combined with the carry.
-
-Every task therefore handles at most one chunk of a lot.  When no lot is hot
-the plan is a single window per lot (one shuffle of the messages).
-
-Aggregates are either running sums or "last non-null value" in the order
+A window partitioned by lot gives them, but sends each lot to one task, which
+breaks down when one lot (a calibration lot, a placeholder key like ``TEST``)
+holds a large share of all messages.
+
+`running_fold` takes one or more `Step`s and computes
+
+* most lots with one window per step over a single shuffle by lot;
+* hot lots as a segmented prefix scan.  Their messages are written to the
+  shared folder once, cut into pieces of about `rows_per_piece` messages in
+  message order.  Per step, a grouped aggregate gives each piece's totals and
+  last values, a window over these few rows turns them into what each piece
+  starts from, and a window per piece adds the messages up.
+
+Every task therefore handles at most one piece of a hot lot, and the presence
+of a hot lot changes nothing for the others.
+
+`find_hot_keys` finds lots above `rows_per_piece` messages with a partially
+aggregated count and cuts them at quantiles of the message order, taken from a
+sample of about `SAMPLES` messages a piece.  The order goes down to the
+offset, so a burst within one millisecond is cut as well.  Where the cuts fall
+decides how even the pieces are, never what the fold returns.  There are at
+most total_rows / rows_per_piece hot lots; their table is broadcast below
+`max_hot_keys` rows and joined by shuffle above.
+
+Aggregates are running sums or "last non-null value" in the order
 (created_at, topic, partition_id, log_offset), inclusive of the current row
-(`lasts`) or excluding it (`prev_lasts`).  With `descending=True` the scan
-runs from the newest message backwards, so `prev_lasts` gives the nearest
+(`lasts`) or excluding it (`prev_lasts`).  With `descending=True` a step runs
+from the newest message backwards, so `prev_lasts` gives the nearest
 *following* value.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.conf import HOT_KEY_ROWS, MAX_BROADCAST_HOT_KEYS, ORDER_COLUMNS
-from batchgate.functions.order import epoch_millis, order_key
-from batchgate.session import checkpoint_root
+from batchgate.functions.order import order_key
+from batchgate.session import stored
 
-CHUNK = "_chunk"
+PIECE = "_piece"
+#: Sampled messages for each piece of a hot lot; sizes then vary by about a sixth.
+SAMPLES = 32
+#: A lot is cut into fewer than 2 ** CUT_BITS pieces.
+CUT_BITS = 20
 
 
 @dataclass
-class ChunkPlan:
-    """Chunk widths of hot lots; `table` is None when no lot is hot."""
+class Step:
+    """Running values to add; `finish` derives further columns from them before the next step."""
 
-    table: DataFrame | None
+    sums: dict[str, Column] = field(default_factory=dict)
+    lasts: dict[str, Column] = field(default_factory=dict)
+    prev_lasts: dict[str, Column] = field(default_factory=dict)
+    descending: bool = False
+    finish: Callable[[DataFrame], DataFrame] = lambda df: df
+
+
+@dataclass
+class HotKeys:
+    """Hot keys with the places in message order where they are cut; `table` is None when there are none."""
+
+    table: DataFrame | None = None
     key: str = "key"
-    ts: str = "created_at"
-
-    @property
-    def chunked(self) -> bool:
-        return self.table is not None
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the chunk number of every row (0 for lots that are not hot)."""
-        if CHUNK in df.columns:
-            return df
-        if self.table is None:
-            return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-        joined = df.join(self.table, self.key, "left")
-        chunk = F.floor((epoch_millis(self.ts) - F.col("_lo")) / F.col("_width")).cast("bigint")
-        return joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint"))).drop("_lo", "_width")
-
-
-NO_CHUNKS = ChunkPlan(None)
-
-
-def plan_chunks(sizing: DataFrame, key: str = "key", ts: str = "created_at",
-                rows_per_chunk: int = HOT_KEY_ROWS, max_hot_keys: int = MAX_BROADCAST_HOT_KEYS) -> ChunkPlan:
-    """Find hot lots in `sizing` (any superset of the messages, e.g. the raw
-    non-null envelope) and size their time chunks.
-
-    Runs one small job: a partially aggregated count per lot, filtered to hot
-    lots and written to the checkpoint folder.
-    """
-    checkpoint_root(sizing.sparkSession)
-    ms = epoch_millis(ts)
-    stats = (sizing.select(key, ts).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ms).alias("_lo"), F.max(ms).alias("_hi"))
-             .where(F.col("_n") > rows_per_chunk))
-    width = F.greatest(
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"),
-        F.lit(1).cast("bigint"))
-    hot = stats.select(key, "_lo", width.alias("_width")).checkpoint(eager=True)
+
+
+NO_HOT_KEYS = HotKeys()
+
+
+def find_hot_keys(messages: DataFrame, key: str = "key", rows_per_piece: int = HOT_KEY_ROWS,
+                  max_hot_keys: int = MAX_BROADCAST_HOT_KEYS) -> HotKeys:
+    """Find the keys with more than `rows_per_piece` of `messages` (any superset of
+    what will be folded, such as the raw non-null envelope) and cut them."""
+    messages = messages.select(key, *ORDER_COLUMNS)
+    hot = stored(messages.groupBy(key).count().where(F.col("count") > rows_per_piece), "hot-keys")
     n_hot = hot.limit(max_hot_keys + 1).count()
     if n_hot == 0:
-        return ChunkPlan(None, key, ts)
-    if n_hot <= max_hot_keys:
-        return ChunkPlan(F.broadcast(hot), key, ts)
-    return ChunkPlan(hot, key, ts)
-
-
-def _order(descending: bool) -> list[Column]:
-    cols = [F.col(c) for c in ORDER_COLUMNS]
-    return [c.desc() for c in cols] if descending else cols
-
-
-def running_fold(df: DataFrame, key: str = "key", plan: ChunkPlan = NO_CHUNKS,
-                 sums: dict[str, Column] | None = None,
-                 lasts: dict[str, Column] | None = None,
-                 prev_lasts: dict[str, Column] | None = None,
-                 descending: bool = False) -> DataFrame:
-    """Add running aggregates per `key` in message order (see module doc).
-
-    `sums` values are numeric expressions (running total, 0 before the first
-    row); `lasts` / `prev_lasts` are any expressions whose last non-null value
-    is carried forward.  Keeps the chunk column when the plan is chunked so a
-    later fold over the result reuses the same partitioning.
-    """
-    sums, lasts, prev_lasts = sums or {}, lasts or {}, prev_lasts or {}
-    order = _order(descending)
-    if not plan.chunked:
-        w = Window.partitionBy(key).orderBy(*order)
-        w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
-        cols = {n: F.coalesce(F.sum(e).over(w_incl), F.lit(0)) for n, e in sums.items()}
-        cols.update({n: F.last(e, ignorenulls=True).over(w_incl) for n, e in lasts.items()})
-        cols.update({n: F.last(e, ignorenulls=True).over(w_excl) for n, e in prev_lasts.items()})
-        return df.withColumns(cols)
-
-    df = plan.assign(df)
-    ordk = order_key()
-    pick = F.min_by if descending else F.max_by
-    chunk_last = {**lasts, **prev_lasts}
-    summary = df.groupBy(key, CHUNK).agg(
-        *[F.sum(e).alias(f"_s_{n}") for n, e in sums.items()],
-        *[pick(e, F.when(e.isNotNull(), ordk)).alias(f"_l_{n}") for n, e in chunk_last.items()],
-    )
-    wc = (Window.partitionBy(key).orderBy(F.col(CHUNK).desc() if descending else F.col(CHUNK))
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(
-        key, CHUNK,
-        *[F.coalesce(F.sum(f"_s_{n}").over(wc), F.lit(0)).alias(f"_c_{n}") for n in sums],
-        *[F.last(f"_l_{n}", ignorenulls=True).over(wc).alias(f"_c_{n}") for n in chunk_last],
-    )
-    joined = df.join(carry, [key, CHUNK], "left")
-    w = Window.partitionBy(key, CHUNK).orderBy(*order)
-    w_incl = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_excl = w.rowsBetween(Window.unboundedPreceding, -1)
-    cols = {n: F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + F.coalesce(F.sum(e).over(w_incl), F.lit(0))
-            for n, e in sums.items()}
-    cols.update({n: F.coalesce(F.last(e, ignorenulls=True).over(w_incl), F.col(f"_c_{n}"))
-                 for n, e in lasts.items()})
-    cols.update({n: F.coalesce(F.last(e, ignorenulls=True).over(w_excl), F.col(f"_c_{n}"))
-                 for n, e in prev_lasts.items()})
-    out = joined.withColumns(cols)
-    return out.drop(*[f"_c_{n}" for n in list(sums) + list(chunk_last)])
+        return HotKeys(None, key)
+
+    def sized(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if n_hot <= max_hot_keys else table
+
+    one_in = max(1, rows_per_piece // SAMPLES)
+    sampled = messages.where(F.pmod(F.xxhash64("topic", "partition_id", "log_offset"), F.lit(one_in)) == 0)
+    ordered = F.array_sort(F.collect_set(order_key()))
+    every = rows_per_piece // one_in
+    cuts = F.filter(ordered, lambda _, i: (i > 0) & (i % every == 0))
+    cut = sampled.join(sized(hot.select(key)), key, "left_semi").groupBy(key).agg(cuts.alias("_cuts"))
+    # A hot key of copies of a few messages may have no sample; it stays whole.
+    whole = F.coalesce("_cuts", F.array().cast(cut.schema["_cuts"].dataType))
+    return HotKeys(sized(stored(hot.select(key).join(cut, key, "left").withColumn("_cuts", whole), "hot-keys")), key)
+
+
+def _piece() -> Column:
+    """How many cuts come before or at a message, by binary search."""
+    powers = F.array(*(F.lit(1 << b) for b in reversed(range(CUT_BITS))))
+    here = order_key()
+    return F.aggregate(powers, F.lit(0), lambda at, power: F.when(F.get("_cuts", at + power - 1) <= here, at + power)
+                       .otherwise(at))
+
+
+def _order(step: Step, *columns: str) -> list[Column]:
+    return [F.col(c).desc() if step.descending else F.col(c) for c in columns]
+
+
+def _windows(df: DataFrame, step: Step, by: list[str]) -> dict[str, Column]:
+    w = Window.partitionBy(*by).orderBy(*_order(step, *ORDER_COLUMNS))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return ({n: F.coalesce(F.sum(e).over(so_far), F.lit(0)) for n, e in step.sums.items()}
+            | {n: F.last(e, ignorenulls=True).over(so_far) for n, e in step.lasts.items()}
+            | {n: F.last(e, ignorenulls=True).over(before) for n, e in step.prev_lasts.items()})
+
+
+def _fold_piece_by_piece(df: DataFrame, key: str, step: Step) -> DataFrame:
+    by = [key, PIECE]
+    last = step.lasts | step.prev_lasts
+    pick = F.min_by if step.descending else F.max_by
+    totals = df.groupBy(*by).agg(
+        *(F.sum(e).alias(n) for n, e in step.sums.items()),
+        *(pick(e, F.when(e.isNotNull(), order_key())).alias(n) for n, e in last.items()))
+    earlier = (Window.partitionBy(key).orderBy(*_order(step, PIECE))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    start = totals.select(*by, *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_start_{n}") for n in step.sums),
+                          *(F.last(n, ignorenulls=True).over(earlier).alias(f"_start_{n}") for n in last))
+    joined = df.join(start, by)
+    within = _windows(joined, step, by)
+    whole = ({n: within[n] + F.col(f"_start_{n}") for n in step.sums}
+             | {n: F.coalesce(within[n], F.col(f"_start_{n}")) for n in last})
+    return joined.withColumns(whole).drop(*(f"_start_{n}" for n in whole))
+
+
+def running_fold(df: DataFrame, hot: HotKeys, *steps: Step) -> DataFrame:
+    """Add the running values of every step per key, in message order (see module doc)."""
+    rest = df if hot.table is None else df.join(hot.table.select(hot.key), hot.key, "left_anti")
+    for step in steps:
+        rest = step.finish(rest.withColumns(_windows(rest, step, [hot.key])))
+    if hot.table is None:
+        return rest
+    pieces = df.join(hot.table, hot.key).withColumn(PIECE, _piece()).drop("_cuts")
+    for step in steps:
+        pieces = step.finish(_fold_piece_by_piece(stored(pieces, "hot-lots"), hot.key, step))
+    return rest.unionByName(pieces.drop(PIECE))

@@ -7,7 +7,7 @@ receives a whole lot.  "Latest" uses `max_by` over the message order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_SOURCES
@@ -81,8 +81,8 @@ def progress_state(received, expected):
             .otherwise(F.lit("overshot")))
 
 
-def batch_progress(messages: DataFrame) -> DataFrame:
-    """Received against expected per lot, with a progress state.
+def batch_progress(messages: DataFrame, *more: Column) -> DataFrame:
+    """Received against expected per lot, with a progress state and any `more` aggregates.
 
     One aggregate over both kinds of message (no join): the count of results
     and the latest status's count come out of the same grouped pass.
@@ -90,11 +90,5 @@ def batch_progress(messages: DataFrame) -> DataFrame:
     is_status = F.col("kind") == "status"
     agg = messages.groupBy("key").agg(
         F.count_if(~is_status).alias("received"),
-        F.max_by(F.col("expected"), F.when(is_status, order_key())).alias("expected"),
-    )
+        F.max_by(F.col("expected"), F.when(is_status, order_key())).alias("expected"), *more)
     return agg.withColumn("state", progress_state(F.col("received"), F.col("expected")))
-
-
-def last_message(messages: DataFrame) -> DataFrame:
-    """created_at of each lot's latest usable message of any feed."""
-    return messages.groupBy("key").agg(F.max("created_at").alias("last_at"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_SOURCES
 from batchgate.operators import keyed
-from batchgate.operators.scan import CHUNK, NO_CHUNKS, ChunkPlan, running_fold
+from batchgate.operators.scan import NO_HOT_KEYS, HotKeys, Step, running_fold
 
 SLOTS = list(SLOT_SOURCES)
 
@@ -42,12 +42,12 @@ SEED_COLUMNS = {"seed_count": "bigint", "seed_spc_result": "string", "seed_ncn_r
 
 
 def seed_rows(state: DataFrame) -> DataFrame:
-    """A saved lot-state table (key, check_count, slots, expected, mes_result,
-    revision, last_at) as rows that start each lot's timeline from that state."""
+    """A saved lot-state table (key, check_count, slots, expected, mes_result, revision)
+    as rows that start each lot's timeline: without a time, they sort before all messages."""
     return state.select(
         "key", F.lit(None).cast("string").alias("feed"), F.lit("seed").alias("kind"),
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition_id"),
-        F.lit(None).cast("bigint").alias("log_offset"), F.col("last_at").alias("created_at"),
+        F.lit(None).cast("bigint").alias("log_offset"), F.lit(None).cast("timestamp").alias("created_at"),
         F.lit(None).cast("string").alias("source"), F.lit(None).cast("string").alias("slot_source"),
         F.lit(None).cast("string").alias("result"), F.lit(None).cast("int").alias("_msg_expected"),
         F.col("check_count").cast("bigint").alias("seed_count"),
@@ -58,12 +58,13 @@ def seed_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS, seeds: DataFrame | None = None) -> DataFrame:
+def lot_timeline(messages: DataFrame, hot: HotKeys = NO_HOT_KEYS, seeds: DataFrame | None = None,
+                 *more: Step) -> DataFrame:
     """Per usable message (status or result), the lot's state just after it.
 
-    `seeds` (a saved lot-state table) starts lots from a saved state; the
-    seed of a lot must be older than all of the lot's messages.  Seed rows
-    are not part of the output.
+    `seeds` (a saved lot-state table) starts lots from a saved state, before all
+    of their messages.  Seed rows are not part of the output.  Further steps may
+    fold what the first two give.
     """
     kind = F.col("kind")
     is_seed = kind == "seed"
@@ -78,25 +79,21 @@ def lot_timeline(messages: DataFrame, plan: ChunkPlan = NO_CHUNKS, seeds: DataFr
                     F.struct(F.col("seed_expected").alias("expected"),
                              F.col("seed_mes_result").alias("mes_result"))))
     received = F.when(kind == "result", F.lit(1)).when(is_seed, F.col("seed_count")).otherwise(F.lit(0))
-    state = running_fold(
-        base, "key", plan,
-        sums={"check_count": received.cast("long")},
-        lasts={**{s: F.when(is_seed, F.col(f"seed_{s}")).otherwise(slot_value(s)) for s in SLOTS},
-               "_status": status},
-    )
-    state = state.select(
-        *[c for c in state.columns if c != "_status"],
-        F.col("_status.expected").alias("expected"),
-        F.col("_status.mes_result").alias("mes_result"),
-        F.col("_status").isNotNull().alias("has_status"),
-    )
     emit = (~is_seed & F.col("has_status") & (F.col("check_count") >= 1)
             & (F.col("check_count") == F.col("expected")))
-    state = state.withColumn("emit", emit)
-    emitted = F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))
-    state = running_fold(state, "key", plan, sums={"revision": emitted})
-    state = state.withColumn("revision", F.col("revision").cast("int"))
-    return state.where(~is_seed).drop("_msg_expected", *SEED_COLUMNS)
+
+    def complete(df: DataFrame) -> DataFrame:
+        return (df.withColumns({"expected": F.col("_status.expected"), "mes_result": F.col("_status.mes_result"),
+                                "has_status": F.col("_status").isNotNull()})
+                .drop("_status").withColumn("emit", emit))
+
+    state = Step(sums={"check_count": received.cast("long")}, finish=complete,
+                 lasts={**{s: F.when(is_seed, F.col(f"seed_{s}")).otherwise(slot_value(s)) for s in SLOTS},
+                        "_status": status})
+    revision = Step(sums={"revision": F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))},
+                    finish=lambda df: df.withColumn("revision", F.col("revision").cast("int")))
+    folded = running_fold(base, hot, state, revision, *more)
+    return folded.where(~is_seed).drop("_msg_expected", *SEED_COLUMNS)
 
 
 def report_log(timeline: DataFrame) -> DataFrame:
@@ -116,7 +113,3 @@ def join_changelog(timeline: DataFrame) -> DataFrame:
     return timeline.where(F.col("has_status") & (F.col("check_count") >= 1)).select(
         "key", "topic", "partition_id", "log_offset", "created_at", "check_count", *SLOTS,
         "expected", "mes_result")
-
-
-def drop_chunk(df: DataFrame) -> DataFrame:
-    return df.drop(CHUNK) if CHUNK in df.columns else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchgate import conf
 from batchgate.operators import records, timeline
-from batchgate.operators.scan import ChunkPlan, plan_chunks
+from batchgate.operators.scan import HotKeys, Step, find_hot_keys
 from batchgate.sources import tables
 
 
@@ -22,15 +22,11 @@ class LotInputs:
     """The four feed tables under `root`, and what every job derives from them."""
 
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False,
-                 rows_per_chunk: int | None = None, max_hot_keys: int | None = None,
                  envelope: DataFrame | None = None, strict: bool = False):
         self.spark = spark
         self.root = root
         self.lenient = lenient
         self.strict = strict
-        # read at call time so a deployment (or a test) can tune conf
-        self.rows_per_chunk = rows_per_chunk or conf.HOT_KEY_ROWS
-        self.max_hot_keys = max_hot_keys or conf.MAX_BROADCAST_HOT_KEYS
         self._envelope = envelope
 
     @cached_property
@@ -51,13 +47,18 @@ class LotInputs:
         return records.usable(self.decoded)
 
     @cached_property
-    def chunk_plan(self) -> ChunkPlan:
-        sizing = records.drop_null_records(self.envelope).select("key", "created_at")
-        return plan_chunks(sizing, rows_per_chunk=self.rows_per_chunk, max_hot_keys=self.max_hot_keys)
+    def hot_lots(self) -> HotKeys:
+        # conf is read here so that a deployment (or a test) can tune it
+        return find_hot_keys(records.drop_null_records(self.envelope), rows_per_piece=conf.HOT_KEY_ROWS,
+                             max_hot_keys=conf.MAX_BROADCAST_HOT_KEYS)
 
     @cached_property
     def timeline(self) -> DataFrame:
-        return timeline.lot_timeline(self.usable, self.chunk_plan)
+        return self.timeline_with()
+
+    def timeline_with(self, *more: Step) -> DataFrame:
+        """The timeline with the running values of further steps."""
+        return timeline.lot_timeline(self.usable, self.hot_lots, None, *more)
 
     @cached_property
     def reports(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.order import order_key
 from batchgate.operators import records, snapshot, timeline
-from batchgate.operators.scan import running_fold
+from batchgate.operators.scan import Step, running_fold
 from batchgate.plans.common import LotInputs
 
 SLOTS = timeline.SLOTS
@@ -22,7 +22,7 @@ def load_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """
     inputs = LotInputs(spark, root)
     env = records.drop_copies(records.drop_null_records(inputs.envelope))
-    seq = running_fold(env, "key", inputs.chunk_plan, sums={"seq": F.lit(1).cast("long")})
+    seq = running_fold(env, inputs.hot_lots, Step(sums={"seq": F.lit(1).cast("long")}))
     return seq.select("feed", "key", "value", "topic", "partition_id", "log_offset", "created_at", "seq")
 
 

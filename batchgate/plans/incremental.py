@@ -76,7 +76,7 @@ def run_increment(spark: SparkSession, root: str, store: str, upper_bound: dt.da
     run_keys = inputs.usable.select("key").distinct()
     seeds = prev_state.join(run_keys, "key", "left_semi") if prev_state is not None else None
     steps = work_folder(spark, "timeline")
-    timeline.lot_timeline(inputs.usable, inputs.chunk_plan, seeds=seeds).write.parquet(steps)
+    timeline.lot_timeline(inputs.usable, inputs.hot_lots, seeds=seeds).write.parquet(steps)
     tl = spark.read.parquet(steps)
     reports = timeline.report_log(tl)
     reports.write.mode("overwrite").parquet(f"{store}/reports/run_id={run_id}")

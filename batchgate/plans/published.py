@@ -3,7 +3,7 @@ comparison and merge of published with recomputed latest reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_JSON_FIELDS
@@ -41,8 +41,8 @@ def decode_reports(raw: DataFrame) -> DataFrame:
         obj.isNotNull().alias("parsed"),
         J.string_value(obj["batch_id"]).alias("payload_batch_id"),
         check_count.alias("check_count"),
-        *[J.field_text(F.col("value"), obj[f], f).alias(s) for s, f in SLOT_JSON_FIELDS.items()],
-        J.field_text(F.col("value"), obj["mesResult"], "mesResult").alias("mes_result"),
+        *[J.field_text("value", obj, f).alias(s) for s, f in SLOT_JSON_FIELDS.items()],
+        J.field_text("value", obj, "mesResult").alias("mes_result"),
         J.string_value(obj["event"]).alias("event"),
     )
 
@@ -126,12 +126,9 @@ def report_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     Payloads are compared as parsed JSON.  Distinct published payloads of a lot are
     joined by their content, so a lot with very many messages is reduced first.
     """
-    def content(value: str) -> Column:
-        return F.to_json(F.try_parse_json(value))
-
-    wanted = publish_reports(spark, root).select("key", "revision", content("value").alias("content"))
+    wanted = publish_reports(spark, root).select("key", "revision", J.canonical("value").alias("content"))
     sent = (decode_reports(tables.read_reports(spark, root)).where("parsed")
-            .groupBy(F.col("batch_id").alias("key"), content("value").alias("content")).agg(F.count(F.lit(1)).alias("n")))
+            .groupBy(F.col("batch_id").alias("key"), J.canonical("value").alias("content")).agg(F.count(F.lit(1)).alias("n")))
     delivered = sent.select("key", "content", F.lit(True).alias("delivered"))
     missing = F.array_sort(F.collect_list(F.when(F.col("delivered").isNull(), F.col("revision").cast("int"))))
     gaps = (wanted.join(delivered, ["key", "content"], "left").groupBy("key")

@@ -11,7 +11,7 @@ from batchgate.conf import FEED_CHECK, FEED_TABLES, REPORT_TABLE
 from batchgate.functions import json as J
 from batchgate.functions.order import utc_date, utc_hour_start
 from batchgate.operators import records, snapshot
-from batchgate.operators.scan import running_fold
+from batchgate.operators.scan import Step, running_fold
 from batchgate.plans.common import LotInputs
 from batchgate.sources import tables
 
@@ -155,7 +155,7 @@ def status_count_changes(spark: SparkSession, root: str) -> DataFrame:
     inputs = LotInputs(spark, root)
     st = inputs.feed("status").select("key", "feed", "topic", "partition_id", "log_offset", "created_at",
                                       "expected")
-    folded = running_fold(st, "key", inputs.chunk_plan, prev_lasts={"prev_expected": F.col("expected")})
+    folded = running_fold(st, inputs.hot_lots, Step(prev_lasts={"prev_expected": F.col("expected")}))
     direction = F.when(F.col("expected") > F.col("prev_expected"), F.lit("raised")).otherwise(F.lit("lowered"))
     return (folded.where(F.col("prev_expected").isNotNull() & (F.col("expected") != F.col("prev_expected")))
             .select("key", "partition_id", "log_offset", "created_at", "prev_expected", "expected",
@@ -171,12 +171,9 @@ def blocking_status_records(spark: SparkSession, root: str) -> DataFrame:
     is_status = F.col("kind") == "status"
     seq = d.where(is_status | F.col("reason").isNull()).select(
         "key", "feed", "topic", "partition_id", "log_offset", "created_at", "kind", "reason", "value")
-    fwd = running_fold(seq, "key", inputs.chunk_plan,
-                       sums={"_results_before": ((F.col("kind") == "result")).cast("long")})
-    fwd = fwd.withColumn("_results_before",
-                         F.col("_results_before") - (F.col("kind") == "result").cast("long"))
-    both = running_fold(fwd, "key", inputs.chunk_plan, prev_lasts={"_next_kind": F.col("kind")},
-                        descending=True)
+    both = running_fold(seq, inputs.hot_lots,
+                        Step(sums={"_results_before": (F.col("kind") == "result").cast("long")}),
+                        Step(prev_lasts={"_next_kind": F.col("kind")}, descending=True))
     bad = is_status & F.col("reason").isin("invalid_json", "bad_count")
     blocks = (F.col("_results_before") > 0) | F.coalesce(F.col("_next_kind") == "result", F.lit(False))
     return both.where(bad & blocks).select("key", "partition_id", "log_offset", "created_at", "reason", "value")
@@ -194,8 +191,8 @@ def check_result_flips(spark: SparkSession, root: str) -> DataFrame:
     told = (inputs.feed("result").where(F.col("slot_source").isNotNull()).withColumn("verdict", verdict)
             .where(F.col("verdict").isNotNull()))
     checks = list(FEED_CHECK.values())
-    folded = running_fold(told, "key", inputs.chunk_plan, prev_lasts={
-        f"_before_{c}": F.when(F.col("slot_source") == c, F.col("verdict")) for c in checks})
+    folded = running_fold(told, inputs.hot_lots, Step(prev_lasts={
+        f"_before_{c}": F.when(F.col("slot_source") == c, F.col("verdict")) for c in checks}))
     before = F.coalesce(*(F.when(F.col("slot_source") == c, F.col(f"_before_{c}")) for c in checks))
     flips = folded.withColumn("before", before).where(F.col("before") != F.col("verdict"))
 

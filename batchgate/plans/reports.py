@@ -7,22 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.conf import SLOT_SOURCES
+from batchgate.functions.json import canonical
 from batchgate.functions.order import order_key, seconds_between, utc_date
 from batchgate.operators import snapshot
+from batchgate.operators.scan import Step
 from batchgate.operators.timeline import REPORT_COLUMNS
 from batchgate.plans.common import LotInputs
 
 SLOTS = list(SLOT_SOURCES)
 
 
-def canonical_json(text: Column) -> Column:
-    """JSON text in a canonical form (sorted keys, normalized numbers) for equality tests."""
-    return F.to_json(F.parse_json(text))
-
-
 def json_differs(a: Column, b: Column) -> Column:
     """True when two JSON texts differ as parsed JSON; NULL equals only NULL."""
-    return ~canonical_json(a).eqNullSafe(canonical_json(b))
+    return ~a.eqNullSafe(b) & ~canonical(a).eqNullSafe(canonical(b))
 
 
 def latest_of(reports: DataFrame) -> DataFrame:
@@ -51,48 +48,45 @@ def report_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit_of(LotInputs(spark, root).reports)
 
 
-def revisions_of(reports: DataFrame) -> DataFrame:
-    """Each report from revision 2 on, against the revision before it.
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What changed between consecutive reports of the same lot.
 
-    Joined on (batch_id, revision) rather than a per-lot window, so the
-    pairs of a lot with many reports spread over many tasks.
+    Each report carries the one before it out of the fold that finds reports,
+    so the log is neither built twice nor joined to itself.
     """
-    cur = reports.alias("cur")
-    prev = reports.select("batch_id", (F.col("revision") + 1).alias("revision"),
-                          F.col("check_count").alias("prev_check_count"),
-                          *[F.col(s).alias(f"prev_{s}") for s in SLOTS],
-                          F.col("mes_result").alias("prev_mes_result"))
-    j = cur.where(F.col("revision") >= 2).join(prev, ["batch_id", "revision"], "inner")
-    changed = F.filter(
-        F.array(*[F.when(json_differs(F.col(s), F.col(f"prev_{s}")), F.lit(s)) for s in SLOTS]),
-        lambda x: x.isNotNull())
-    return j.select("batch_id", "revision", "prev_check_count", "check_count",
-                    json_differs(F.col("mes_result"), F.col("prev_mes_result")).alias("mes_changed"),
-                    changed.alias("changed_slots"))
-
-
-def report_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """What changed between consecutive reports of the same lot."""
-    return revisions_of(LotInputs(spark, root).reports)
+    report = F.struct("check_count", *SLOTS, "mes_result")
+    log = LotInputs(spark, root).timeline_with(Step(prev_lasts={"before": F.when(F.col("emit"), report)}))
+    changed = F.filter(F.array(*[F.when(json_differs(F.col(s), F.col(f"before.{s}")), F.lit(s)) for s in SLOTS]),
+                       lambda x: x.isNotNull())
+    return (log.where(F.col("emit") & (F.col("revision") >= 2))
+            .select(F.col("key").alias("batch_id"), "revision", F.col("before.check_count").alias("prev_check_count"),
+                    "check_count", json_differs(F.col("mes_result"), F.col("before.mes_result")).alias("mes_changed"),
+                    changed.alias("changed_slots")))
+
+
+def lots_of(timeline: DataFrame) -> DataFrame:
+    """Per lot of a timeline: its progress, its reports and the times of its messages, in one aggregate."""
+    emit = F.col("emit")
+    return timeline.groupBy("key").agg(
+        F.max("check_count").alias("received"), F.max_by("expected", order_key()).alias("expected"),
+        F.count_if(emit).alias("reports"), F.max_by("check_count", F.when(emit, F.col("revision"))).alias("last_report_count"),
+        F.min(F.when(F.col("kind") == "status", F.col("created_at"))).alias("status_at"),
+        F.min_by("created_at", F.when(emit, F.col("revision"))).alias("first_report_at"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
+    ).withColumn("state", snapshot.progress_state(F.col("received"), F.col("expected")))
 
 
 def reported_then_diverged(spark: SparkSession, root: str) -> DataFrame:
     """Lots reported at some moment that are not complete now."""
-    inputs = LotInputs(spark, root)
-    audit = audit_of(inputs.reports).select("batch_id", "reports", "last_check_count")
-    progress = snapshot.batch_progress(inputs.usable).withColumnRenamed("key", "batch_id")
-    return (audit.join(progress, "batch_id", "inner").where(F.col("state") != "complete")
-            .select("batch_id", "reports", F.col("last_check_count").alias("last_report_count"),
-                    "received", "expected", "state"))
+    lots = lots_of(LotInputs(spark, root).timeline)
+    return (lots.where((F.col("reports") > 0) & (F.col("state") != "complete"))
+            .select(F.col("key").alias("batch_id"), "reports", "last_report_count", "received", "expected", "state"))
 
 
 def stuck_batches(spark: SparkSession, root: str) -> DataFrame:
     """Lots that overshot their expected count without ever being reported."""
-    inputs = LotInputs(spark, root)
-    reported = inputs.reports.select(F.col("batch_id").alias("key")).distinct()
-    progress = snapshot.batch_progress(inputs.usable).where(F.col("state") == "overshot")
-    last = snapshot.last_message(inputs.usable)
-    return (progress.join(reported, "key", "left_anti").join(last, "key", "inner")
+    lots = lots_of(LotInputs(spark, root).timeline)
+    return (lots.where((F.col("reports") == 0) & (F.col("state") == "overshot"))
             .select("key", "received", "expected", "last_at"))
 
 
@@ -102,10 +96,9 @@ def pending_batch_aging(spark: SparkSession, root: str) -> DataFrame:
     # One scalar: the newest producer time over all non-null messages.
     as_of_micros = (inputs.envelope.where(F.col("key").isNotNull() & F.col("value").isNotNull())
                     .agg(F.max(F.unix_micros("created_at"))).first()[0])
-    progress = snapshot.batch_progress(inputs.usable).where(F.col("state") == "pending")
-    last = snapshot.last_message(inputs.usable)
+    lots = snapshot.batch_progress(inputs.usable, F.max("created_at").alias("last_at"))
     age = (F.lit(as_of_micros) - F.unix_micros("last_at")) / F.lit(3_600_000_000.0)
-    return (progress.join(last, "key", "inner")
+    return (lots.where(F.col("state") == "pending")
             .select("key", "received", "expected", "last_at", age.alias("age_hours")))
 
 
@@ -139,13 +132,9 @@ def reused_batch_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def completion_latency_of(inputs: LotInputs) -> DataFrame:
-    first = inputs.usable.groupBy("key").agg(F.min("created_at").alias("first_at"))
-    first_report = inputs.reports.where(F.col("revision") == 1).select(
-        F.col("batch_id").alias("key"), F.col("created_at").alias("first_report_at"))
     seconds = seconds_between("first_report_at", "first_at")
-    return (first_report.join(first, "key", "inner")
-            .select(F.col("key").alias("batch_id"), "first_at", "first_report_at",
-                    seconds.alias("latency_seconds")))
+    return (lots_of(inputs.timeline).where(F.col("reports") > 0)
+            .select(F.col("key").alias("batch_id"), "first_at", "first_report_at", seconds.alias("latency_seconds")))
 
 
 def completion_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -170,22 +159,24 @@ def completion_latency_quantiles(spark: SparkSession, root: str, accuracy: int =
 
 def completion_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of lots, by day of their first usable status, that were ever reported."""
-    inputs = LotInputs(spark, root)
-    first_status = inputs.feed("status").groupBy("key").agg(utc_date(F.min("created_at")).alias("status_day"))
-    reported = inputs.reports.select(F.col("batch_id").alias("key")).distinct().withColumn("reported", F.lit(1))
-    j = first_status.join(reported, "key", "left")
-    return (j.groupBy("status_day")
-            .agg(F.count(F.lit(1)).alias("lots"), F.count("reported").alias("reported"))
+    lots = lots_of(LotInputs(spark, root).timeline).where(F.col("status_at").isNotNull())
+    return (lots.groupBy(utc_date("status_at").alias("status_day"))
+            .agg(F.count(F.lit(1)).alias("lots"), F.count_if(F.col("reports") > 0).alias("reported"))
             .withColumn("rate", F.col("reported") / F.col("lots")))
 
 
 def check_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Per lot and check, time from the first usable status to that check's first result."""
-    inputs = LotInputs(spark, root)
-    status_at = inputs.feed("status").groupBy("key").agg(F.min("created_at").alias("status_at"))
-    first_result = (inputs.feed("result").where(F.col("slot_source").isNotNull())
-                    .groupBy("key", F.col("slot_source").alias("check_name"))
-                    .agg(F.min("created_at").alias("first_result_at")))
+    checks = list(SLOT_SOURCES.values())
+
+    def first(when: Column) -> Column:
+        return F.min(F.when(when, F.col("created_at")))
+
+    lots = LotInputs(spark, root).usable.groupBy("key").agg(
+        first(F.col("kind") == "status").alias("status_at"),
+        F.array(*(F.struct(F.lit(c).alias("check_name"), first(F.col("slot_source") == c).alias("first_result_at"))
+                  for c in checks)).alias("checks"))
     seconds = seconds_between("first_result_at", "status_at")
-    return (first_result.join(status_at, "key", "inner")
+    return (lots.where(F.col("status_at").isNotNull()).select("key", "status_at", F.inline("checks"))
+            .where(F.col("first_result_at").isNotNull())
             .select("key", "check_name", "status_at", "first_result_at", seconds.alias("seconds")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
 
@@ -12,6 +13,7 @@ from batchgate import conf
 from batchgate.jobs import JOBS
 from batchgate.operators.timeline import REPORT_COLUMNS
 from batchgate.plans import quality
+from batchgate.plans.common import LotInputs
 from batchgate.plans.sql_checks import all_checks
 from tests import model
 from tests.helpers import duck_rows, normalize_any, spark_rows
@@ -68,6 +70,27 @@ def test_one_lot_with_a_third_of_all_messages(spark, duck, scratch, monkeypatch)
     assert normalize_any(got, REPORT_COLUMNS) == normalize_any(want, REPORT_COLUMNS)
 
 
+def test_only_hot_lots_are_cut_and_bursts_too(spark, scratch, monkeypatch):
+    """Made-up lots: one sends all its messages within one millisecond, the others a few each."""
+    burst = [{"feed": "spc", "key": "HOT", "value": '{"source":"SPC","result":%d}' % i, "seq": i, "created_at": BASE}
+             for i in range(400)]
+    other = [{"feed": "status", "key": f"LT{i % 9}", "value": '{"count":"1","result":"m"}', "seq": 1000 + i} for i in range(90)]
+    root = write_feeds(spark, scratch, burst + other)
+    monkeypatch.setattr(conf, "HOT_KEY_ROWS", 50)
+    inputs = LotInputs(spark, root)
+    [hot] = inputs.hot_lots.table.collect()
+    assert hot.key == "HOT" and len(hot["_cuts"]) >= 5
+    offsets = [c.log_offset for c in hot["_cuts"]]
+    sizes = [b - a for a, b in zip([1000, *offsets], [*offsets, 1400])]
+    assert min(sizes) > 0 and max(sizes) <= 100
+    counts = [r.check_count for r in inputs.timeline.where("key = 'HOT'").orderBy("log_offset").collect()]
+    assert counts == list(range(1, 401))
+    plan = inputs.timeline.where("key <> 'HOT'")._jdf.queryExecution().executedPlan().toString()
+    # The other lots: one shuffle by message identity and one by lot; the pieces of the hot lot come from their own table.
+    rest = plan[:plan.index("_piece")] if "_piece" in plan else plan
+    assert len(re.findall(r"Exchange hashpartitioning\(", rest)) == 2
+
+
 def test_late_messages_with_small_offset_ranges(spark, data_dir):
     root = f"{data_dir}/odd"
     big = spark_rows(quality.late_messages(spark, root))

@@ -34,3 +34,10 @@ def test_report_log_shuffles_messages_twice_at_most(spark, data_dir):
     plan = _plan(JOBS["completion_reports"](spark, f"{data_dir}/sf0.001"))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(exchanges) == 2, exchanges
+
+
+@pytest.mark.parametrize("name", ["stuck_batches", "reported_then_diverged", "pending_batch_aging", "completion_latency",
+                                  "check_turnaround", "report_revisions", "completion_rate_daily"])
+def test_lot_tables_read_each_feed_once(spark, data_dir, name):
+    plan = _plan(JOBS[name](spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan parquet") == 4

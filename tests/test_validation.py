@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchgate.jobs import JOBS
 from batchgate.operators import records
 from batchgate.plans.common import LotInputs
+from batchgate.plans.reports import json_differs
 from tests.tables import write_feeds
 
 # Payloads made up for the test, one per rule and edge case.
@@ -39,6 +41,13 @@ CASES = [
     ("status", '{"count":"+03","result":"m"}', None),
     ("status", '{"count":"3"}', "missing_result"),
     ("status", '{"count":"3","result":null}', None),
+    ("spc", '{"source":"SPC","result":NaN}', "invalid_json"),
+    ("spc", '{"source":"SPC","result":Infinity}', "invalid_json"),
+    ("spc", '{"source":"SPC","result":-INF}', "invalid_json"),
+    ("spc", '{"source":"SPC","result":1,"x":{"y":NaN}}', "invalid_json"),
+    ("spc", '{"source":"SPC","result":{"a":1,"a":2}}', None),
+    ("spc", '{"source":{"a":1,"a":2}}', None),
+    ("spc", '{"source":"SPC","result":1e400}', None),
 ]
 
 
@@ -72,6 +81,25 @@ def test_long_and_deep_payloads_are_usable(spark, scratch):
     assert got == {"K0": 21_000_002, "K1": 2200, "K2": 1}
 
 
+@pytest.mark.parametrize("result,text", [
+    ("1e400", "1e400"), ("10.0000", "10.0000"), ("-1.5E-3", "-1.5E-3"), ('{"a":1,"a":2}', '{"a":1,"a":2}'),
+    ("1" * 45, "1" * 45), ('"Infinity"', '"Infinity"'), ('{"b":"1.0 \\" 2.0","c":3e2}', '{"b":"1.0 \\" 2.0","c":3e2}'),
+    ("null", "null"), ('""', '""'), ('"1.0"', '"1.0"')])
+def test_results_keep_their_text(spark, scratch, result, text):
+    """Payloads made up for the test, with numbers and names that a typed reader would change."""
+    root = write_feeds(spark, scratch, [
+        {"feed": "spc", "key": "K", "value": f'{{"source":"SPC","result":{result},"x":1.0}}', "seq": 1}])
+    [r] = JOBS["decode_results"](spark, root).collect()
+    assert (r.source, r.result) == ("SPC", text)
+
+
+def test_numbers_are_equal_by_value(spark):
+    same = [("10", "1e1"), ("10", "10.0"), ("0.1", "1E-1"), ('{"a":"x","b":-1500}', '{"b":-1.5e3,"a":"x"}'), (None, None)]
+    other = [("10", '"10"'), ('"1.0"', '"1"'), ("null", None), ("1", "2"), ('["1e1"]', '["10"]')]
+    rows = spark.createDataFrame(same + other, "a string, b string").select(json_differs(F.col("a"), F.col("b")).alias("d"))
+    assert [r.d for r in rows.collect()] == [False] * len(same) + [True] * len(other)
+
+
 def test_flips_and_delivery_gaps(spark, scratch):
     """Lots made up for the test."""
     sent = [("status", '{"count":"1","result":"m"}'), *(("spc", f'{{"source":"SPC","result":{v}}}')
