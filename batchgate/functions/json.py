@@ -11,7 +11,7 @@ string ``"3"`` and the number ``3``.  Results leave the decoder as JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Optional sign and ASCII digits only; `\z` so that a trailing newline fails.
@@ -85,25 +85,36 @@ def _exact_text(value: Column, name: str) -> Column:
     return F.regexp_replace(text, f'^\u0001({_NUMBER})$|"\\\\u0001({_NUMBER})"', "$1$2")
 
 
-def field_text(value: Column | str, found: Column, name: str) -> Column:
-    """JSON text of field `name` of the payload `value`, whose fields were read as the struct of variants `found`.
+def with_field_texts(df: DataFrame, found: str, fields: dict[str, str], value: str = "value") -> DataFrame:
+    """Add the JSON text of payload fields, given as column name -> field name.
 
-    NULL when the field is absent and ``null`` for a JSON null.  Numbers keep
-    their digits.  A value that no variant can hold, such as an object that
+    `value` holds the payload and `found` its fields as a struct of variants.  A
+    text is NULL when the field is absent and ``null`` for a JSON null.  Numbers
+    keep their digits.  A value that no variant can hold, such as an object that
     repeats a name, is copied from the payload.
     """
-    value = _col(value)
-    text = F.to_json(found[name])
-    simple = is_json_string(found[name]) | (text == "null")
-    hidden = found.isNotNull() & text.isNull() & F.contains(value, F.lit(f'"{name}"'))
-    return (F.when(hidden | (~simple & value.rlike(_ODD_NUMBER)), F.coalesce(_exact_text(value, name), text))
-            .otherwise(text))
+    df = df.withColumns({column: F.to_json(F.col(found)[name]) for column, name in fields.items()})
+
+    def text(column: str, name: str) -> Column:
+        printed = F.col(column)
+        # A number too large for a double prints like a string.
+        text_itself = F.startswith(printed, F.lit('"')) & ~printed.isin('"Infinity"', '"-Infinity"') | (printed == "null")
+        endless = printed.isin('"Infinity"', '"-Infinity"') & (F.schema_of_variant(F.col(found)[name]) == "STRING")
+        hidden = F.col(found).isNotNull() & F.contains(value, F.lit(f'"{name}"'))
+        copied = F.when(printed.isNull(), hidden).otherwise(~text_itself & F.col(value).rlike(_ODD_NUMBER) & ~endless)
+        return F.when(copied, F.coalesce(_exact_text(F.col(value), name), printed)).otherwise(printed)
+
+    return df.withColumns({column: text(column, name) for column, name in fields.items()})
+
+
+def characters(text: Column, v: Column) -> Column:
+    """The characters of a JSON string, given its JSON text and variant; NULL for any other value."""
+    return F.when(F.startswith(text, F.lit('"')), F.try_variant_get(v, "$", "string"))
 
 
 def is_json_string(v: Column) -> Column:
-    """True when the variant holds a JSON string (a number too large for a double prints like one)."""
-    text = F.to_json(v)
-    return F.startswith(text, F.lit('"')) & (~text.isin('"Infinity"', '"-Infinity"') | (F.schema_of_variant(v) == "STRING"))
+    """True when the variant holds a JSON string."""
+    return F.schema_of_variant(v) == "STRING"
 
 
 def string_value(v: Column) -> Column:

@@ -60,35 +60,27 @@ def classify_messages(df: DataFrame, lenient: bool = False) -> DataFrame:
     the decoded fields through later shuffles.
     """
     parse = J.lenient_fields if lenient else J.strict_fields
-    parsed = df.withColumn("_obj", parse("value", "source", "result", "count"))
-    obj = F.col("_obj")
     is_status = F.col("feed") == STATUS_FEED
+    parsed = J.with_field_texts(df.withColumn("_obj", parse("value", "source", "result", "count")), "_obj",
+                                {"_source": "source", "result": "result"})
+    obj, source, count = F.col("_obj"), F.col("_source"), F.col("_obj.count")
+    known_source = F.coalesce(source.isin(*(f'"{s}"' for s in KNOWN_SOURCES)), F.lit(False))
     fields = parsed.select(
-        *[c for c in df.columns if c != "value"], "value",
-        obj.isNotNull().alias("_is_object"),
-        F.when(~is_status, J.is_json_string(obj["source"])).alias("_named"),
-        F.when(~is_status, F.when(J.is_json_string(obj["source"]), J.string_value(obj["source"]))
-               .otherwise(J.field_text("value", obj, "source"))).alias("_source"),
-        J.field_text("value", obj, "result").alias("_result"),
-        F.when(is_status, J.signed_int(J.string_value(obj["count"]))).alias("_expected"),
-    )
-    source = F.col("_source")
-    known_source = F.coalesce(F.col("_named") & source.isin(*KNOWN_SOURCES), F.lit(False))
+        *df.columns, "result", obj.isNotNull().alias("_is_object"),
+        F.when(~is_status, F.coalesce(J.characters(source, obj["source"]), source)).alias("source"),
+        (~is_status & known_source).alias("_known"),
+        F.when(is_status, J.signed_int(J.characters(F.to_json(count), count))).alias("expected"))
     reason = (
         F.when(~F.col("_is_object"), F.lit("invalid_json"))
-        .when(~is_status & source.isNull(), F.lit("missing_source"))
-        .when(is_status & F.col("_expected").isNull(), F.lit("bad_count"))
-        .when(F.col("_result").isNull() & (is_status | known_source), F.lit("missing_result"))
+        .when(~is_status & F.col("source").isNull(), F.lit("missing_source"))
+        .when(is_status & F.col("expected").isNull(), F.lit("bad_count"))
+        .when(F.col("result").isNull() & (is_status | F.col("_known")), F.lit("missing_result"))
     )
     out = fields.select(
         *[c for c in df.columns if c != "value"],
         F.when(is_status, F.lit("status")).otherwise(F.lit("result")).alias("kind"),
-        source.alias("source"),
-        F.when(known_source, source).alias("slot_source"),
-        F.col("_result").alias("result"),
-        F.col("_expected").alias("expected"),
-        reason.alias("reason"),
-        F.col("value"),
+        "source", F.when(F.col("_known"), F.col("source")).alias("slot_source"), "result", "expected",
+        reason.alias("reason"), "value",
     )
     return out.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 

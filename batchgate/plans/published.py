@@ -33,17 +33,15 @@ def decode_reports(raw: DataFrame) -> DataFrame:
     """Report messages (de-copied, non-null) with their payload fields decoded."""
     msgs = records.drop_copies(records.drop_null_records(raw))
     names = ["batch_id", "checkCount", *SLOT_JSON_FIELDS.values(), "mesResult", "event"]
-    parsed = msgs.withColumn("_obj", J.strict_fields("value", *names))
+    texts = {**SLOT_JSON_FIELDS, "mes_result": "mesResult"}
+    parsed = J.with_field_texts(msgs.withColumn("_obj", J.strict_fields("value", *names)), "_obj", texts)
     obj = F.col("_obj")
-    check_count = J.signed_int(J.string_value(obj["checkCount"]), "bigint")
     return parsed.select(
         F.col("key").alias("batch_id"), "topic", "partition_id", "log_offset", "created_at", "value",
         obj.isNotNull().alias("parsed"),
         J.string_value(obj["batch_id"]).alias("payload_batch_id"),
-        check_count.alias("check_count"),
-        *[J.field_text("value", obj, f).alias(s) for s, f in SLOT_JSON_FIELDS.items()],
-        J.field_text("value", obj, "mesResult").alias("mes_result"),
-        J.string_value(obj["event"]).alias("event"),
+        J.signed_int(J.string_value(obj["checkCount"]), "bigint").alias("check_count"),
+        *texts, J.string_value(obj["event"]).alias("event"),
     )
 
 
