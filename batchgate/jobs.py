@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from batchgate.plans import completion, published, quality, reports
+from batchgate.plans import completion, published, quality, reports, service
 
 JOBS = {
     name: getattr(module, name)
@@ -14,7 +14,8 @@ JOBS = {
         (reports, ["latest_reports", "report_audit", "report_revisions", "reported_then_diverged",
                    "stuck_batches", "pending_batch_aging", "expected_zero_lots", "reused_batch_ids",
                    "completion_latency", "completion_latency_quantiles", "completion_rate_daily",
-                   "check_turnaround"]),
+                   "check_turnaround", "unreported_lots", "retry_effect_on_reports"]),
+        (service, ["legacy_cache_reports", "service_missed_reports"]),
         (published, ["publish_reports", "replay_reports", "published_latest_reports", "published_report_audit",
                      "reconcile_reports", "merged_latest_reports", "report_delivery_gaps"]),
         (quality, ["quarantine_summary", "sink_copies", "producer_retries", "late_messages",

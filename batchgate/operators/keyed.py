@@ -34,6 +34,11 @@ def latest_by_key(df: DataFrame, key: str = "key", order: Column | None = None,
     return agg.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns], *extras)
 
 
+def common_form(key: Column | str) -> Column:
+    """What spellings of a lot id share: upper case, without surrounding blanks."""
+    return F.upper(F.btrim(key, F.lit(" \t")))
+
+
 def count_by_key(df: DataFrame, key: str = "key", name: str = "check_count") -> DataFrame:
     """Rows received per key."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))

@@ -11,6 +11,7 @@ from batchgate.conf import FEED_CHECK, FEED_TABLES, REPORT_TABLE
 from batchgate.functions import json as J
 from batchgate.functions.order import utc_date, utc_hour_start
 from batchgate.operators import records, snapshot
+from batchgate.operators.keyed import common_form
 from batchgate.operators.scan import Step, running_fold
 from batchgate.plans.common import LotInputs
 from batchgate.sources import tables
@@ -119,8 +120,7 @@ def near_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     gathers only its distinct spellings.
     """
     env = records.drop_copies(records.drop_null_records(tables.read_feeds(spark, root)))
-    norm = F.upper(F.btrim("key", F.lit(" \t")))
-    per_key = env.groupBy(norm.alias("normalized"), "key").agg(F.count(F.lit(1)).alias("n"))
+    per_key = env.groupBy(common_form("key").alias("normalized"), "key").agg(F.count(F.lit(1)).alias("n"))
     return (per_key.groupBy("normalized")
             .agg(F.array_sort(F.collect_list("key")).alias("variants"), F.sum("n").alias("messages"))
             .where(F.size("variants") >= 2))

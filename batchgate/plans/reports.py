@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate import conf
 from batchgate.conf import SLOT_SOURCES
 from batchgate.functions.json import canonical
 from batchgate.functions.order import order_key, seconds_between, utc_date
-from batchgate.operators import snapshot
-from batchgate.operators.scan import Step
+from batchgate.operators import records, snapshot
+from batchgate.operators.keyed import common_form
+from batchgate.operators.scan import Step, find_hot_keys, running_fold
 from batchgate.operators.timeline import REPORT_COLUMNS
 from batchgate.plans.common import LotInputs
+from batchgate.sources import tables
 
 SLOTS = list(SLOT_SOURCES)
 
@@ -180,3 +183,53 @@ def check_turnaround(spark: SparkSession, root: str) -> DataFrame:
     return (lots.where(F.col("status_at").isNotNull()).select("key", "status_at", F.inline("checks"))
             .where(F.col("first_result_at").isNotNull())
             .select("key", "check_name", "status_at", "first_result_at", seconds.alias("seconds")))
+
+
+def unreported_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Lots without any report: their progress, and messages that may have been meant for them.
+
+    These are unusable messages of the lot, and usable ones under ids that differ
+    only by case or surrounding blanks.  The latter are counted per common form and
+    taken less the lot's own, so ids are never paired with each other.
+    """
+    inputs = LotInputs(spark, root)
+    is_status, unusable = F.col("kind") == "status", F.col("reason").isNotNull()
+    bad = inputs.decoded.where(unusable).groupBy("key").agg(
+        F.count_if(~is_status).alias("unusable_results"), F.count_if(is_status).alias("unusable_statuses"))
+    lots = (inputs.timeline.groupBy("key").agg(
+        F.max("check_count").alias("received"), F.max_by("expected", order_key()).alias("expected"),
+        F.max("revision").alias("reports"), F.count_if(is_status).alias("statuses"))
+        .withColumn("form", common_form("key")))
+    alike = lots.groupBy("form").agg(F.sum("received").alias("all_results"), F.sum("statuses").alias("all_statuses"))
+    silent = lots.where("reports = 0").join(alike, "form").join(bad, "key", "left")
+    return silent.select(
+        "key", snapshot.progress_state(F.col("received"), F.col("expected")).alias("state"), "received", "expected",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("unusable_results", "unusable_statuses")),
+        (F.col("all_results") - F.col("received")).alias("misaddressed_results"),
+        (F.col("all_statuses") - F.col("statuses")).alias("misaddressed_statuses"))
+
+
+def retry_effect_on_reports(spark: SparkSession, root: str, minutes: int = 10) -> DataFrame:
+    """Lots with producer retries: their reports and results as counted, and without the retries.
+
+    A retry repeats table, lot id and payload of a message at most `minutes` before
+    it.  One fold finds retries, another runs both counts and both statuses side by side.
+    """
+    sent = F.sha2(F.to_json(F.struct("table", "key", "value")), 256)
+    inputs = LotInputs(spark, root, envelope=tables.read_feeds(spark, root).withColumn("sent", sent))
+    often = find_hot_keys(records.drop_null_records(inputs.envelope), "sent", conf.HOT_KEY_ROWS, conf.MAX_BROADCAST_HOT_KEYS)
+    known = running_fold(inputs.usable, often, Step(prev_lasts={"sent_at": F.col("created_at")})).withColumn(
+        "retry", F.coalesce(F.unix_micros("created_at") - F.unix_micros("sent_at") <= minutes * 60_000_000, F.lit(False)))
+    is_status, fresh = F.col("kind") == "status", ~F.col("retry")
+    both = running_fold(known, inputs.hot_lots, Step(
+        sums={"received": (~is_status).cast("long"), "received_fresh": (~is_status & fresh).cast("long")},
+        lasts={"asked": F.when(is_status, F.col("expected")), "asked_fresh": F.when(is_status & fresh, F.col("expected"))}))
+
+    def complete(received: str, asked: str) -> Column:
+        return (F.col(received) >= 1) & (F.col(received) == F.col(asked))
+
+    return both.groupBy(F.col("key").alias("batch_id")).agg(
+        F.count_if("retry").alias("retries"), F.count_if(complete("received", "asked")).alias("reports"),
+        F.count_if(fresh & complete("received_fresh", "asked_fresh")).alias("reports_without_retries"),
+        F.max("received").alias("received"), F.max("received_fresh").alias("received_without_retries"),
+    ).where("retries > 0")

@@ -63,6 +63,15 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     return tag(read_table(spark, root, REPORT_TABLE), "report", REPORT_TABLE)
 
 
+COMMIT_SCHEMA = ("commit_id BIGINT, partition_id INT, committed_at TIMESTAMP, "
+                 "status_offset BIGINT, spc_offset BIGINT, ncn_offset BIGINT, cpv_offset BIGINT")
+
+
+def read_commits(spark: SparkSession, root: str) -> DataFrame:
+    """How far the running service had read each topic partition, commit by commit."""
+    return spark.read.schema(COMMIT_SCHEMA).parquet(table_path(root, "service_commits"))
+
+
 def stream_path(path: str) -> tuple[str, str | None]:
     """(load path, basePath) for a stream over `path`.
 
@@ -136,6 +145,11 @@ def read_kafka_feed(spark: SparkSession, bootstrap_servers: str, topic: str, fee
     return tag(from_kafka(reader.load()), feed, FEED_TABLES.get(feed, topic))
 
 
+def read_kafka_feeds(spark: SparkSession, bootstrap_servers: str, topics: dict[str, str], **options: str) -> DataFrame:
+    """The live feeds (feed name -> topic) as one envelope (needs the Spark Kafka connector)."""
+    return _merge([read_kafka_feed(spark, bootstrap_servers, topic, feed, **options) for feed, topic in topics.items()])
+
+
 def not_null_message() -> Column:
     """Messages with a key and a value (a null value is a delete marker)."""
     return F.col("key").isNotNull() & F.col("value").isNotNull()

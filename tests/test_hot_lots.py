@@ -21,8 +21,8 @@ from tests.tables import BASE, write_feeds
 
 FOLD_JOBS = ["completion_reports", "accumulator_changelog", "join_changelog", "load_feed_records",
              "status_count_changes", "blocking_status_records", "lot_state_export", "reused_batch_ids",
-             "report_revisions", "latest_reports"]
-TABLES = ["lot_status", "spc_results", "ncn_results", "cpv_results", "lot_reports"]
+             "report_revisions", "latest_reports", "retry_effect_on_reports", "unreported_lots"]
+TABLES = ["lot_status", "spc_results", "ncn_results", "cpv_results", "lot_reports", "service_commits"]
 
 
 @pytest.mark.parametrize("name", FOLD_JOBS)

@@ -8,7 +8,7 @@ from batchgate.jobs import JOBS
 from batchgate.plans.sql_checks import all_checks
 from tests.helpers import duck_rows, normalize_any, spark_rows
 
-TABLES = ["lot_status", "spc_results", "ncn_results", "cpv_results", "lot_reports"]
+TABLES = ["lot_status", "spc_results", "ncn_results", "cpv_results", "lot_reports", "service_commits"]
 CHECKS = all_checks()
 
 
