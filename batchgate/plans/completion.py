@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.functions.order import order_key
 from batchgate.operators import records, snapshot, timeline
 from batchgate.operators.scan import Step, running_fold
 from batchgate.plans.common import LotInputs
 
-SLOTS = timeline.SLOTS
-
-
 def load_feed_records(spark: SparkSession, root: str) -> DataFrame:
     """The four feeds as one de-copied envelope with a per-lot sequence number.
 
@@ -96,16 +92,7 @@ def lenient_completion_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def lot_state(inputs: LotInputs) -> DataFrame:
     """Per lot, the state after its last usable message (seed of a live job)."""
-    return lot_state_of(inputs.timeline)
-
-
-def lot_state_of(tl: DataFrame) -> DataFrame:
-    """Per lot of a timeline, the state after its last message."""
-    last = F.max_by(F.struct("check_count", *SLOTS, "expected", "mes_result", "revision", "created_at"),
-                    order_key())
-    return (tl.groupBy("key").agg(last.alias("s"))
-            .select("key", "s.check_count", *[f"s.{s}" for s in SLOTS], "s.expected", "s.mes_result",
-                    "s.revision", F.col("s.created_at").alias("last_at")))
+    return timeline.lot_state_of(inputs.timeline)
 
 
 def lot_state_export(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from batchgate.operators import timeline
 from batchgate.plans.common import LotInputs
-from batchgate.plans.completion import lot_state, lot_state_of
+from batchgate.plans.completion import lot_state
 from batchgate.session import work_folder
 from batchgate.sources import tables
 from batchgate.streaming.completion import REPORT_SCHEMA
@@ -81,7 +81,7 @@ def run_increment(spark: SparkSession, root: str, store: str, upper_bound: dt.da
     reports = timeline.report_log(tl)
     reports.write.mode("overwrite").parquet(f"{store}/reports/run_id={run_id}")
 
-    run_state = lot_state_of(tl)
+    run_state = timeline.lot_state_of(tl)
     if prev_state is not None:
         carried = prev_state.join(run_keys, "key", "left_anti")
         new_state = carried.unionByName(run_state)

@@ -11,7 +11,7 @@ from batchgate.functions import json as J
 from batchgate.functions.order import order_key
 from batchgate.operators import records
 from batchgate.plans.common import LotInputs
-from batchgate.plans.reports import json_differs, latest_of
+from batchgate.plans.reports import json_differs, latest_of, upserted
 from batchgate.sources import sinks, tables
 
 SLOTS = list(SLOT_JSON_FIELDS)
@@ -106,16 +106,12 @@ def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_latest_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Published latest reports upserted with recomputed ones (recomputed wins)."""
-    cols = ["check_count", *SLOTS, "mes_result"]
-    published = published_latest_reports(spark, root).select("batch_id", *cols).alias("p")
-    recomputed = latest_of(LotInputs(spark, root).reports).select("batch_id", *cols).alias("r")
-    j = published.join(recomputed, F.col("p.batch_id") == F.col("r.batch_id"), "full_outer")
-    has_r = F.col("r.batch_id").isNotNull()
-    return j.select(
-        F.coalesce("r.batch_id", "p.batch_id").alias("batch_id"),
-        *[F.when(has_r, F.col(f"r.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in cols],
-        F.when(has_r, F.lit("recomputed")).otherwise(F.lit("published")).alias("origin"))
+    """The published latest reports as a keyed table, upserted with the recomputed ones."""
+    def rows(reports: DataFrame, origin: str) -> DataFrame:
+        return reports.select("batch_id", "check_count", *SLOTS, "mes_result", F.lit(origin).alias("origin"))
+
+    return upserted(spark, "merged_latest_reports", rows(published_latest_reports(spark, root), "published"),
+                    rows(latest_of(LotInputs(spark, root).reports), "recomputed"))
 
 
 def report_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:

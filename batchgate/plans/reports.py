@@ -15,7 +15,9 @@ from batchgate.operators.keyed import common_form
 from batchgate.operators.scan import Step, find_hot_keys, running_fold
 from batchgate.operators.timeline import REPORT_COLUMNS
 from batchgate.plans.common import LotInputs
+from batchgate.session import work_folder
 from batchgate.sources import tables
+from batchgate.sources.keyed_table import KeyedTable
 
 SLOTS = list(SLOT_SOURCES)
 
@@ -34,7 +36,15 @@ def latest_of(reports: DataFrame) -> DataFrame:
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:
     """Most recent report per lot, kept even when the lot's counts later diverge."""
-    return latest_of(LotInputs(spark, root).reports)
+    return upserted(spark, "latest_reports", latest_of(LotInputs(spark, root).reports))
+
+
+def upserted(spark: SparkSession, name: str, *reports: DataFrame, into: str | None = None) -> DataFrame:
+    """The latest-report table `into` (by default a new one) after upserts of these reports, one after another."""
+    table = KeyedTable(spark, into or work_folder(spark, name), "batch_id")
+    for rows in reports:
+        table.upsert(rows)
+    return table.read()
 
 
 def audit_of(reports: DataFrame) -> DataFrame:

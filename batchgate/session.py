@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,14 +61,62 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/batchgate/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write the rows to the shared work folder and read them back, so that later
     steps start from files that outlive any executor."""
     path = work_folder(df.sparkSession, name)
+    if (written := _temporary.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what `stored` writes within, for jobs that run on and on."""
+    written: list[str] = []
+    before = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for path in written:
+            remove(spark, path)
+
+
+def _place(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    place, files = _place(spark, path)
+    files.delete(place, True)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to this folder to the end."""
+    place, files = _place(spark, f"{path}/_SUCCESS")
+    return files.exists(place)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, hidden ones left out; none if it doesn't exist."""
+    place, files = _place(spark, path)
+    found = files.listStatus(place) if files.exists(place) else []
+    return [f.getPath().getName() for f in found if f.isDirectory() and f.getPath().getName()[0] not in "._"]
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write the rows to a folder of their own, unless an earlier attempt has."""
+    if not is_written(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -1,149 +1,91 @@
 """The live report feed: completion rules over the four feeds read as streams.
 
-Plan of one trigger:
-
 1. Messages with a key and a value are de-copied on their identity
    (table, partition_id, log_offset) by Spark's streaming de-duplication; its
    state remembers every identity, so a copy landing in a later trigger is
    still dropped (state never expires, nothing is late).
-2. Payloads are decoded with the same expressions as the batch jobs; usable
-   messages go on, unusable ones go to the quarantine query (`quarantine`).
-3. One stateful step per lot (`transformWithState`, row-based) keeps the
-   lot's state - results received, the latest result per check, the status
-   in force and the reports emitted - and folds the trigger's messages of
-   the lot in message order.  It emits a report for every message that
-   leaves 1 <= received == expected.  The row-based processor avoids a
-   pandas frame per lot and trigger, which dominated the cost of the
-   pandas-based stateful API on many small lots.
-
-State per lot is a fixed handful of values, whatever the number of messages,
-and lives in the checkpointed state store (RocksDB recommended).  A trigger's
-rows of a lot meet in one task, so `maxFilesPerTrigger` bounds how much of a
-hot lot one task sees per trigger.
-
-Seeds: a lot-state table (see `plans.completion.lot_state`) given as the
-initial state seeds the lots when the query first starts, so a live job can
-continue where a batch backfill stopped.
+2. Each trigger decodes its messages once, with the expressions of the batch
+   jobs.  The state of the lots it touches comes from a keyed table and starts
+   their timelines; the fold is that of the batch jobs, so it runs without
+   Python and cuts hot lots.
+3. The trigger's reports are handed to the sink, unusable messages are set
+   aside, and the lots' new state is put into the table as the version of that
+   trigger.  A trigger that is repeated after a stop starts from the same
+   version as before and writes to the same places, so nothing is lost or
+   reported twice.
+
+The state table holds one row per lot, whatever the number of messages, and
+lies beside the query's checkpoint.  A saved lot-state table (see
+`plans.completion.lot_state`) can be its first version; the live job then
+continues where a backfill stopped.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from batchgate.conf import REPORT_EVENT, SLOT_SOURCES
-from batchgate.operators import records
-
-SLOTS = list(SLOT_SOURCES)
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("check_count", T.LongType()),
-    T.StructField("spc_result", T.StringType()),
-    T.StructField("ncn_result", T.StringType()),
-    T.StructField("cpv_result", T.StringType()),
-    T.StructField("has_status", T.BooleanType()),
-    T.StructField("expected", T.IntegerType()),
-    T.StructField("mes_result", T.StringType()),
-    T.StructField("revision", T.IntegerType()),
-])
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("revision", T.IntegerType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition_id", T.IntegerType()),
-    T.StructField("log_offset", T.LongType()),
-    T.StructField("created_at", T.TimestampType()),
-    T.StructField("check_count", T.LongType()),
-    T.StructField("spc_result", T.StringType()),
-    T.StructField("ncn_result", T.StringType()),
-    T.StructField("cpv_result", T.StringType()),
-    T.StructField("mes_result", T.StringType()),
-    T.StructField("event", T.StringType()),
-])
-
-# Columns handed to the per-lot processor.
-FOLD_COLUMNS = ["key", "kind", "topic", "partition_id", "log_offset", "created_at", "slot_source", "result",
-                "expected"]
-
-# Columns of a saved lot-state table used as initial state.
-SEED_COLUMNS = ["key", "check_count", "spc_result", "ncn_result", "cpv_result", "expected", "mes_result",
-                "revision"]
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from batchgate.operators import records, timeline
+from batchgate.operators.scan import find_hot_keys
+from batchgate.session import stored, temporary_tables, use_rocksdb_state, write_once
+from batchgate.sources.keyed_table import KeyedTable
+
+REPORT_SCHEMA = ("batch_id STRING, revision INT, topic STRING, partition_id INT, log_offset BIGINT, created_at TIMESTAMP, "
+                 "check_count BIGINT, spc_result STRING, ncn_result STRING, cpv_result STRING, mes_result STRING, event STRING")
+
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def new_messages(envelope: DataFrame) -> DataFrame:
+    """De-copied stream of the messages with a key and a value (state: seen identities)."""
+    return records.drop_null_records(envelope).dropDuplicates(records.IDENTITY)
 
 
 def usable_stream(envelope: DataFrame) -> DataFrame:
-    """De-copied, decoded stream of usable messages (state: seen identities)."""
-    msgs = records.drop_null_records(envelope).dropDuplicates(records.IDENTITY)
-    return records.usable(records.classify_messages(msgs))
+    """De-copied, decoded stream of usable messages."""
+    return records.usable(records.classify_messages(new_messages(envelope)))
 
 
 def quarantine(envelope: DataFrame) -> DataFrame:
     """De-copied stream of unusable messages with their reason (append mode)."""
-    msgs = records.drop_null_records(envelope).dropDuplicates(records.IDENTITY)
-    return records.validate_records(records.classify_messages(msgs))
-
-
-def _order(r):
-    return (r["created_at"], r["topic"], r["partition_id"], r["log_offset"])
-
-
-class LotCompletion(StatefulProcessor):
-    """Per-lot fold of the completion rules over live messages."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lot = handle.getValueState("lot", STATE_SCHEMA)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        s = initialState
-        self.lot.update((int(s["check_count"] or 0), s["spc_result"], s["ncn_result"], s["cpv_result"],
-                         s["expected"] is not None, s["expected"], s["mes_result"], int(s["revision"] or 0)))
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.lot.exists():
-            count, spc, ncn, cpv, has_status, expected, mes, revision = self.lot.get()
-        else:
-            count, spc, ncn, cpv, has_status, expected, mes, revision = 0, None, None, None, False, None, None, 0
-        out = []
-        for r in sorted(rows, key=_order):
-            if r["kind"] == "status":
-                has_status, expected, mes = True, r["expected"], r["result"]
-            else:
-                count += 1
-                slot = r["slot_source"]
-                if slot == "SPC":
-                    spc = r["result"]
-                elif slot == "NCN":
-                    ncn = r["result"]
-                elif slot == "CPV":
-                    cpv = r["result"]
-            if has_status and count >= 1 and count == expected:
-                revision += 1
-                out.append(Row(batch_id=key[0], revision=revision, topic=r["topic"], partition_id=r["partition_id"],
-                               log_offset=r["log_offset"], created_at=r["created_at"], check_count=count,
-                               spc_result=spc, ncn_result=ncn, cpv_result=cpv, mes_result=mes,
-                               event=REPORT_EVENT))
-        self.lot.update((count, spc, ncn, cpv, has_status, expected, mes, revision))
-        return iter(out)
-
-    def close(self) -> None:
-        pass
-
-
-def report_stream(envelope: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Streaming report log (append mode) from a streaming feed envelope.
-
-    `seeds` is a batch DataFrame of saved lot states (SEED_COLUMNS).
-    """
-    rows = usable_stream(envelope).select(*FOLD_COLUMNS)
-    initial = seeds.select(*SEED_COLUMNS).groupBy("key") if seeds is not None else None
-    return rows.groupBy("key").transformWithState(
-        LotCompletion(), REPORT_SCHEMA, "Append", "None", initialState=initial)
+    return records.validate_records(records.classify_messages(new_messages(envelope)))
+
 
+def fold_messages(messages: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The timeline of a trigger's usable messages, from the `known` state of their lots on."""
+    if known is not None:
+        known = known.join(messages.select("key").distinct(), "key", "left_semi")
+    return stored(timeline.lot_timeline(messages, find_hot_keys(messages), known), "live-timeline")
 
-# The processor runs in Python workers; ship this module with it so workers
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+def start_lot_fold(envelope: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None],
+                   quarantine_sink: str | None = None, seeds: DataFrame | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that hands each trigger's reports to `publish`, with the trigger's number.
+
+    `publish` may be called again for a trigger that was cut short, with the same reports.
+    """
+    use_rocksdb_state(envelope.sparkSession)
+    state = f"{checkpoint}/lots"
+    if seeds is not None:
+        KeyedTable(envelope.sparkSession, state).upsert(seeds, 0)
+    tables: list[KeyedTable] = []
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not tables:
+            tables.append(KeyedTable(batch.sparkSession, state))
+        [lots] = tables
+        if lots.has(number + 1):
+            return
+        with temporary_tables(batch.sparkSession):
+            decoded = stored(records.classify_messages(batch), "live-messages")
+            states = fold_messages(records.usable(decoded), lots.read(before=number + 1))
+            publish(timeline.report_log(states), number)
+            if quarantine_sink:
+                write_once(records.validate_records(decoded), f"{quarantine_sink}/trigger_id={number}")
+            lots.upsert(timeline.lot_state_of(states), number + 1)
+
+    return (new_messages(envelope).writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/query")
+            .trigger(**(trigger or AVAILABLE_NOW)).start())

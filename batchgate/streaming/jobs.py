@@ -9,18 +9,23 @@ checkpoint folder and return what the sink holds, as a batch DataFrame.
 
 from __future__ import annotations
 
+import calendar
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.conf import FEED_TABLES, RESULT_FEEDS, STATUS_FEED
-from batchgate.session import use_rocksdb_state, work_folder
-from batchgate.sources import tables
+from batchgate.operators import timeline
+from batchgate.plans.common import LotInputs
+from batchgate.session import stored, work_folder, write_once
+from batchgate.sources import sinks, tables
 from batchgate.streaming import completion
 from batchgate.streaming import tables as live
-from batchgate.streaming.completion import REPORT_SCHEMA
-
-AVAILABLE_NOW = {"availableNow": True}
+from batchgate.streaming.completion import AVAILABLE_NOW, REPORT_SCHEMA
+from batchgate.streaming.overdue import ALERT_SCHEMA, start_overdue_lots
 
 
 def feed_envelope(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,24 +35,38 @@ def feed_envelope(spark: SparkSession, paths: dict[str, str], max_files_per_trig
 def start_completion_reports(spark: SparkSession, paths: dict[str, str], sink: str, checkpoint: str,
                              quarantine_sink: str | None = None, seed_path: str | None = None,
                              trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                             ) -> list[StreamingQuery]:
-    """Start the live report feed (and its quarantine side output).
+                             unread: Callable[[DataFrame], DataFrame] = lambda envelope: envelope) -> StreamingQuery:
+    """Start the live report feed: each trigger adds its reports to `sink`, in a folder of its own.
 
-    Reports are appended to `sink` (parquet; exactly-once file sink).  With
-    `quarantine_sink`, unusable messages are appended there by a second query.
-    `seed_path` names a lot-state table (parquet) that seeds lots at start.
+    With `quarantine_sink`, unusable messages are set aside there.  `seed_path` names
+    a lot-state table (parquet) to start from, and `unread` leaves out the messages
+    that this state already counts.
     """
-    use_rocksdb_state(spark)
-    env = feed_envelope(spark, paths, max_files_per_trigger)
-    seeds = spark.read.parquet(seed_path) if seed_path else None
-    reports = completion.report_stream(env, seeds)
-    queries = [reports.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{checkpoint}/reports")
-               .trigger(**(trigger or AVAILABLE_NOW)).start(sink)]
-    if quarantine_sink:
-        queries.append(start_validate_records(spark, paths, quarantine_sink, f"{checkpoint}/quarantine",
-                                              trigger, max_files_per_trigger))
-    return queries
+    return completion.start_lot_fold(
+        unread(feed_envelope(spark, paths, max_files_per_trigger)), checkpoint,
+        lambda reports, number: write_once(reports, f"{sink}/trigger_id={number}"),
+        quarantine_sink, spark.read.parquet(seed_path) if seed_path else None, trigger)
+
+
+def start_publish_reports(envelope: DataFrame, checkpoint: str, folder: str | None = None,
+                          servers: str | None = None, topic: str | None = None, quarantine_sink: str | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Publish every completion report of the live feeds as a keyed JSON message.
+
+    `envelope` holds the feeds as a stream, from folders (`sources.tables.read_feed_streams`)
+    or topics (`read_kafka_feeds`).  Messages go to `folder`, once each, and to `topic`
+    on `servers`, where a trigger cut short may repeat them.  The ids of the lots that
+    go out are logged as a table beside the checkpoint.
+    """
+    def publish(reports: DataFrame, number: int) -> None:
+        messages = sinks.encode_reports(reports)
+        if folder:
+            write_once(messages, f"{folder}/trigger_id={number}")
+        if topic:
+            sinks.write_report_topic(messages, servers, topic)
+        write_once(messages.select("key", "revision"), f"{checkpoint}/outgoing/trigger_id={number}")
+
+    return completion.start_lot_fold(envelope, checkpoint, publish, quarantine_sink, None, trigger)
 
 
 def start_validate_records(spark: SparkSession, paths: dict[str, str], sink: str, checkpoint: str,
@@ -61,39 +80,67 @@ def start_validate_records(spark: SparkSession, paths: dict[str, str], sink: str
 
 def read_report_stream(spark: SparkSession, report_sink: str) -> DataFrame:
     """The report sink of the live report feed, read as a stream."""
-    return spark.readStream.schema(REPORT_SCHEMA).parquet(report_sink)
-
-
-def _wait(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        q.awaitTermination()
+    return spark.readStream.schema(REPORT_SCHEMA).parquet(f"{report_sink}/trigger_id=*")
 
 
 # --- run once over stored tables ---------------------------------------------------------
 
 def _run_reports(spark: SparkSession, root: str, folder: str) -> str:
     sink = f"{folder}/reports"
-    _wait(start_completion_reports(spark, tables.feed_paths(root), sink, f"{folder}/checkpoint"))
+    start_completion_reports(spark, tables.feed_paths(root), sink, f"{folder}/checkpoint").awaitTermination()
     return sink
 
 
+def read_reports(spark: SparkSession, sink: str) -> DataFrame:
+    """What the live report feed has put into its sink."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(sink).drop("trigger_id")
+
+
 def stream_completion_reports(spark: SparkSession, root: str) -> DataFrame:
     """The live report feed over the stored feeds; returns the appended reports."""
-    folder = work_folder(spark, "stream_completion_reports")
-    sink = _run_reports(spark, root, folder)
-    return spark.read.schema(REPORT_SCHEMA).parquet(sink)
+    return read_reports(spark, _run_reports(spark, root, work_folder(spark, "stream_completion_reports")))
+
+
+def stream_publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feeds, read as streams and published as report messages in a folder."""
+    folder = work_folder(spark, "stream_publish_reports")
+    start_publish_reports(feed_envelope(spark, tables.feed_paths(root)), f"{folder}/checkpoint", f"{folder}/messages",
+                          quarantine_sink=f"{folder}/quarantine").awaitTermination()
+    return spark.read.parquet(f"{folder}/messages").drop("trigger_id")
+
+
+def stream_overdue_lots(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
+    """Alerts for lots of the stored feeds that were not reported complete in time."""
+    folder = work_folder(spark, "stream_overdue_lots")
+    start_overdue_lots(feed_envelope(spark, tables.feed_paths(root)), f"{folder}/alerts", f"{folder}/checkpoint",
+                       hours).awaitTermination()
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{folder}/alerts").drop("trigger_id")
+
+
+def stream_completion_reports_seeded(spark: SparkSession, root: str, cutoff: str = "2026-09-15 00:00:00") -> DataFrame:
+    """A backfill up to `cutoff` (UTC) and the live job that takes over from it, as one report log."""
+    folder = work_folder(spark, "stream_completion_reports_seeded")
+    until = F.timestamp_seconds(F.lit(calendar.timegm(time.strptime(cutoff, "%Y-%m-%d %H:%M:%S"))))
+    backfill = stored(LotInputs(spark, root, envelope=tables.read_feeds(spark, root).where(F.col("created_at") <= until)).timeline,
+                      "backfill")
+    timeline.report_log(backfill).write.parquet(f"{folder}/reports/trigger_id=-1")
+    timeline.lot_state_of(backfill).write.parquet(f"{folder}/state")
+    start_completion_reports(spark, tables.feed_paths(root), f"{folder}/reports", f"{folder}/checkpoint",
+                             f"{folder}/quarantine", f"{folder}/state",
+                             unread=lambda envelope: envelope.where(F.col("created_at") > until)).awaitTermination()
+    return read_reports(spark, f"{folder}/reports")
 
 
 def stream_validate_records(spark: SparkSession, root: str) -> DataFrame:
     """The live quarantine over the stored feeds; returns the appended rows."""
     folder = work_folder(spark, "stream_validate_records")
-    _wait(start_validate_records(spark, tables.feed_paths(root), f"{folder}/quarantine", f"{folder}/checkpoint"))
+    start_validate_records(spark, tables.feed_paths(root), f"{folder}/quarantine", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/quarantine")
 
 
 def _run_table(spark: SparkSession, name: str, updates: DataFrame, key: str, on_batch=None) -> DataFrame:
     folder = work_folder(spark, name)
-    _wait(live.write_updates(updates, f"{folder}/updates", f"{folder}/checkpoint", on_batch=on_batch))
+    live.write_updates(updates, f"{folder}/updates", f"{folder}/checkpoint", on_batch=on_batch, key=key).awaitTermination()
     return live.current_table(spark, f"{folder}/updates", key)
 
 
@@ -130,14 +177,14 @@ def start_report_audit(spark: SparkSession, report_sink: str, out: str, checkpoi
         metrics = ids.agg(F.count(F.lit(1)).alias("lots_reported")).withColumn("trigger_id", F.lit(batch_id))
         metrics.write.mode("overwrite").parquet(f"{out}/_metrics/trigger_id={batch_id}")
 
-    return live.write_updates(updates, f"{out}/updates", checkpoint, trigger, on_batch=record)
+    return live.write_updates(updates, f"{out}/updates", checkpoint, trigger, on_batch=record, key="batch_id")
 
 
 def stream_report_audit(spark: SparkSession, root: str) -> DataFrame:
     """Live report audit over the live report feed of the stored feeds."""
     folder = work_folder(spark, "stream_report_audit")
     sink = _run_reports(spark, root, folder)
-    _wait(start_report_audit(spark, sink, f"{folder}/audit", f"{folder}/audit_checkpoint"))
+    start_report_audit(spark, sink, f"{folder}/audit", f"{folder}/audit_checkpoint").awaitTermination()
     return live.current_table(spark, f"{folder}/audit/updates", "batch_id")
 
 
@@ -146,5 +193,5 @@ def stream_upsert_latest_reports(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "stream_upsert_latest_reports")
     sink = _run_reports(spark, root, folder)
     updates = live.latest_report_updates(read_report_stream(spark, sink))
-    _wait(live.write_updates(updates, f"{folder}/latest", f"{folder}/latest_checkpoint"))
+    live.write_updates(updates, f"{folder}/latest", f"{folder}/latest_checkpoint", key="batch_id").awaitTermination()
     return live.current_table(spark, f"{folder}/latest", "batch_id")

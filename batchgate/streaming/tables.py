@@ -2,10 +2,9 @@
 persist their per-trigger updates.
 
 Each table is a streaming aggregation in update mode: every trigger emits the
-lots whose row changed.  `write_updates` appends those rows under
-``trigger_id=<n>`` with overwrite semantics, so a trigger replayed after a
-restart rewrites its own folder and nothing is lost or repeated.
-`current_table` reads the update log back as the table (last row per key).
+lots whose row changed.  `write_updates` puts those rows into a keyed table, one
+version a trigger, so a trigger repeated after a restart changes nothing and
+reading costs the size of the table.
 """
 
 from __future__ import annotations
@@ -17,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.operators import snapshot
-from batchgate.streaming.completion import usable_stream
+from batchgate.session import stored, temporary_tables
+from batchgate.sources.keyed_table import KeyedTable
+from batchgate.streaming.completion import AVAILABLE_NOW, usable_stream
 
 SLOTS = snapshot.SLOTS
 
@@ -56,23 +57,23 @@ def latest_report_updates(reports: DataFrame) -> DataFrame:
 
 
 def write_updates(updates: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                  on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
-    """Start a query appending each trigger's changed rows under out/trigger_id=<n>."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/trigger_id={batch_id}")
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-
-    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def current_table(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The table as of the last trigger: the most recent update row per key."""
-    log = spark.read.parquet(out)
-    cols = [c for c in log.columns if c != "trigger_id"]
-    latest = F.max_by(F.struct(*cols), F.col("trigger_id"))
-    return log.groupBy(key).agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
-
+                  on_batch: Callable[[DataFrame, int], None] | None = None, key: str = "key") -> StreamingQuery:
+    """Start a query that puts each trigger's changed rows into the keyed table `out`."""
+    tables: list[KeyedTable] = []
+
+    def sink(batch: DataFrame, number: int) -> None:
+        if not tables:
+            tables.append(KeyedTable(batch.sparkSession, out, key))
+        with temporary_tables(batch.sparkSession):
+            rows = stored(batch, "live-updates")
+            if on_batch is not None:
+                on_batch(rows, number)
+            tables[0].upsert(rows, number + 1)
+
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def current_table(spark: SparkSession, out: str, key: str = "key") -> DataFrame:
+    """The table as of the last trigger."""
+    return KeyedTable(spark, out, key).read()

@@ -54,9 +54,8 @@ def test_live_job_seeded_from_exported_state(spark, data_dir, scratch):
         late = tables.read_table(spark, root, table).where(F.col("created_at") > F.lit(cut).cast("timestamp"))
         late.write.parquet(f"{scratch}/late/{table}")
         paths[feed] = f"{scratch}/late/{table}"
-    for q in live_jobs.start_completion_reports(spark, paths, f"{scratch}/live", f"{scratch}/ckpt",
-                                                seed_path=state_path):
-        q.awaitTermination()
+    live_jobs.start_completion_reports(spark, paths, f"{scratch}/live", f"{scratch}/ckpt",
+                                       seed_path=state_path).awaitTermination()
     got = spark_rows(early) + spark_rows(spark.read.parquet(f"{scratch}/live"))
     want = spark_rows(JOBS["completion_reports"](spark, root))
     assert normalize_any(got, REPORT_COLUMNS) == normalize_any(want, REPORT_COLUMNS)
