@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.llm.backoff_model import score_texts
 from batchgate.llm.decontamination import benchmark_passages
 from batchgate.llm.language import identify_languages, train_trigrams
 from batchgate.llm.personal_data import BASE, listed, personal_data
@@ -124,3 +125,10 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         F.nullif(F.substring_index(host, ".", -1), F.lit("")).alias("suffix"), host.alias("host"),
         F.substring_index(host, ".", -2).alias("domain"))
     return identify_languages(texts.unionByName(pages), model).select("doc_id", "page_id", "language", "confidence")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, under a language model of nine tenths of them."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_texts(read_table(spark, folder, "documents"), ~held).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
