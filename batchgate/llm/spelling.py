@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.spans import LOWER, blocks, hash_spans, text_bytes, word_spans
-from batchgate.llm.tables import discard, map_batches, saved
+from batchgate.llm.tables import map_batches, saved
 
 _LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ\xc3", np.uint8))
 
@@ -51,42 +51,51 @@ def word_counts(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= times))
 
 
-def _rest(column: str, after: int) -> F.Column:
-    return F.substring(column, after + 1, 1 << 30)
+#: Follows every word in the trie.
+_END = "\0"
+
+
+def _letter(place: int) -> F.Column:
+    return F.substring("rest", place, 1)
+
+
+def _after(place: int) -> F.Column:
+    return F.substring("rest", place, 1 << 30)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs (word, near) of words that differ by one inserted, deleted or replaced character."""
     both = words.select("word", F.explode(F.array(F.struct(F.lit(0).alias("way"), F.col("word").alias("letters")),
                                                   F.struct(F.lit(1).alias("way"), F.reverse("word").alias("letters")))).alias("w")
-                        ).select("word", "w.*")
+                        ).select("word", "w.way", F.concat("w.letters", F.lit(_END)).alias("letters"))
 
     def node(upto: F.Column) -> F.Column:
         return F.xxhash64("way", F.substring(F.col("letters"), F.lit(1), upto))
 
     length = F.length("letters")
-    edges = saved(both.withColumn("at", F.explode(F.sequence(F.lit(1), length))).select(
+    steps = both.withColumn("at", F.explode(F.sequence(F.lit(1), length))).select(
         node(F.col("at") - 1).alias("node"), F.substring(F.col("letters"), F.col("at"), F.lit(1)).alias("letter"),
-        node(F.col("at")).alias("child")).distinct(), "trie")
-    ends = both.select(node(length).alias("node"), F.col("word").alias("near"))
-    places = both.withColumn("at", F.explode(F.sequence(F.floor(length / 2).cast("int"), length))).select(
+        node(F.col("at")).alias("child")).distinct()
+    # An edge also tells which letters follow it, so that a state is only made where its next letter goes on.
+    onward = steps.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("next"))
+    edges = saved(steps.join(onward, "child", "left").withColumn("next", F.coalesce("next", F.lit(""))), "trie")
+    places = both.withColumn("at", F.explode(F.sequence(F.floor((length - 1) / 2).cast("int"), length - 1))).select(
         "word", node(F.col("at")).alias("node"), F.substring(F.col("letters"), F.col("at") + 1, length).alias("rest"))
+    first, second = _letter(1), _letter(2)
     # Of a run of one letter, only the last is passed over, and more of it only put in behind: other places give the same.
-    passed = places.where("rest <> '' and substring(rest, 1, 1) <> substring(rest, 2, 1)").select("word", "node", _rest("rest", 1).alias("rest"))
-    turned = places.join(edges, "node").where("letter <> substring(rest, 1, 1)").select(
-        "word", F.col("child").alias("node"),
-        F.explode(F.when(F.col("rest") == "", F.array("rest")).otherwise(F.array("rest", _rest("rest", 1)))).alias("rest"))
-    states, reached = saved(passed.unionByName(turned), "states"), []
-    while True:
-        reached.append(saved(states.where("rest = ''").join(ends, "node").select("word", "near"), "near-words"))
-        going = states.where("rest <> ''")
-        after = saved(going.withColumn("letter", F.substring("rest", 1, 1)).join(edges, ["node", "letter"]).select(
-            "word", F.col("child").alias("node"), _rest("rest", 1).alias("rest")), "states")
-        discard(states)
-        states = after
-        if states.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, reached).distinct()
+    passed = places.where((first != _END) & (first != second)).select("word", "node", _after(2).alias("rest"))
+    replaced = F.when((first != _END) & F.contains("next", second), _after(2))
+    added = F.when(F.contains("next", first), F.col("rest"))
+    turned = (places.join(edges, "node").where((F.col("letter") != first) & (F.col("letter") != _END))
+              .where(replaced.isNotNull() | added.isNotNull())
+              .select("word", F.col("child").alias("node"), F.explode(F.array_compact(F.array(replaced, added))).alias("rest")))
+    rounds = [saved(passed.unionByName(turned), "states")]
+    while not (going := rounds[-1].where("rest <> ''")).isEmpty():
+        rounds.append(saved(going.withColumn("letter", first).join(edges, ["node", "letter"])
+                            .where((second == "") | F.contains("next", second))
+                            .select("word", F.col("child").alias("node"), _after(2).alias("rest")), "states"))
+    ended = reduce(DataFrame.unionByName, (states.where("rest = ''").select("word", "node") for states in rounds))
+    return ended.join(both.select(node(length).alias("node"), F.col("word").alias("near")), "node").select("word", "near").distinct()
 
 
 def spelling_forms(words: DataFrame, share: int = 2) -> DataFrame:
