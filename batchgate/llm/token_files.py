@@ -57,13 +57,15 @@ class ByteTokens:
     @staticmethod
     def _starts(data: np.ndarray) -> np.ndarray:
         """Places that the split always cuts at: blanks before a word, line ends, punctuation after a letter."""
-        before, now = data[:-1], data[1:]
+        now = data[1:]
         solid = (data > 0x20) & (data < 0x7F) | (data >= 0xC3) & (data != 0xE1) & (data != 0xE2) & (data != 0xE3)
         letter = (data | 0x20) - np.uint8(0x61) < 26
         mark = (data > 0x20) & (data < 0x7F) & ~letter & ~((data >= 0x30) & (data <= 0x39))
         starts = np.zeros(len(data), bool)
         starts[:-1] = (data[:-1] == 0x20) & solid[1:]
-        starts[1:] |= letter[:-1] & mark[1:] | (before == 0x0A) & solid[1:] | (now == 0x0A) & (letter | mark)[:-1]
+        starts[1:] |= letter[:-1] & mark[1:] | (now == 0x0A) & (letter | mark)[:-1]
+        # Of several blanks, the last one before a word stands alone, so what follows it must be in sight.
+        starts[2:] |= (data[1:-1] == 0x0A) & solid[2:] & (letter | mark)[:-2]
         return starts
 
     def _encode(self, segments: list[bytes]) -> list[list[int]]:

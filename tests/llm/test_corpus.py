@@ -9,6 +9,7 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from batchgate.llm.decontamination import benchmark_passages
@@ -19,7 +20,7 @@ from batchgate.llm.repeated_lines import drop_repeated_lines
 from batchgate.llm.similar_texts import similar_texts
 from batchgate.llm.similar_vectors import similar_vectors
 from batchgate.llm.subwords import encode_texts
-from batchgate.llm.token_files import pack, read_token_files, unpack, write_token_files
+from batchgate.llm.token_files import ByteTokens, pack, read_token_files, unpack, write_token_files
 from batchgate.llm.url_rules import judge_urls
 
 LINE = "This line is long enough to count, and stands in many documents."
@@ -109,6 +110,15 @@ def test_ids_and_texts_of_long_texts_are_those_of_the_library(docs, texts):
         assert got[i] == (model.encode(text or ""), (text or "").replace("▁", " ")), i
 
 
+def test_segments_give_the_ids_of_the_library():
+    """Random texts made up for the test, mostly of blanks, line ends, digits and marks."""
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rng, tokens = random.Random(2), ByteTokens(path)
+    texts = ["a\n\nb", "a\n b", "\n\n\na"] + ["".join(rng.choice("  \n\n\tab1.'sé漢\u00a0\u3000-") for _ in range(rng.randrange(14))) for _ in range(20_000)]
+    for text, ids in zip(texts, tokens(pa.array(texts))):
+        assert ids.tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_files_hold_the_ids_of_the_library(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
