@@ -41,14 +41,20 @@ SMOOTH = 0.1
 _END, _START = np.uint64(0x632BE59BD9B4E019), np.uint64(0xA54FF53A5F1D36F1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-PACKED = ("block long, doc_ids array<long>, learn array<boolean>, lengths array<int>, vocabulary array<long>, "
-          "words array<int>, totals array<array<double>>, ours array<array<boolean>>, spread array<array<double>>")
-ASKED = "block long, cell long, keys array<long>, n_values int, sums array<double>"
-TOLD = "block long, cell long, sums array<double>, ours array<boolean>, spectrum array<double>"
+PACKED = ("block long, doc_ids array<long>, learn array<boolean>, lengths binary, vocabulary binary, words binary, "
+          "totals array<binary>, ours array<binary>, spread array<binary>")
+ASKED = "block long, cell long, keys binary, n_values int, sums binary"
+TOLD = "block long, cell long, sums binary, ours binary, spectrum array<double>"
 
 
-def _list(values: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
+def _bytes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, so that small numbers compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _numbers(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -59,13 +65,13 @@ def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             spans = word_spans(data, at, ~BLANK)
             hashes = np.insert(hash_spans(data, spans), spans.first[1:], _END)
             vocabulary, words = np.unique(hashes, return_inverse=True)
-            nothing = pa.array([[]], pa.list_(pa.list_(pa.float64())))
+            nothing = pa.array([[]], pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays([
                 pa.array([secrets.randbits(63)], pa.int64()),
                 pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id")),
                 pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("learn")),
-                _list(np.diff(spans.first) + 1, pa.int32()), _list(vocabulary.view(np.int64), pa.int64()),
-                _list(words, pa.int32()), nothing, pa.array([[]], pa.list_(pa.list_(pa.bool_()))), nothing],
+                *(pa.array([_bytes(x)], pa.binary()) for x in (np.diff(spans.first) + 1, vocabulary, words.astype(np.uint32))),
+                nothing, nothing, nothing],
                 ["block", "doc_ids", "learn", "lengths", "vocabulary", "words", "totals", "ours", "spread"])
 
 
@@ -90,12 +96,9 @@ class Grams:
 class Block:
     """A packed block with its n-grams up to an order, and what it has been told so far."""
 
-    def __init__(self, row: dict[str, pa.ListScalar], order: int):
-        def values(name: str) -> np.ndarray:
-            return row[name].values.to_numpy(zero_copy_only=False)
-
-        self.lengths, self.learn = values("lengths").astype(np.int64), values("learn").astype(bool)
-        vocabulary, words = values("vocabulary").view(np.uint64), values("words").astype(np.int64)
+    def __init__(self, row: dict[str, pa.Scalar], order: int):
+        self.learn, self.lengths = row["learn"].values.to_numpy(zero_copy_only=False).astype(bool), _numbers(row["lengths"], np.int64)
+        vocabulary, words = _numbers(row["vocabulary"], np.uint64), _numbers(row["words"], np.uint32).astype(np.int64)
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.grams = [Grams(vocabulary, words)]
         for n in range(2, order + 1):
@@ -105,8 +108,8 @@ class Block:
             before[self.begins] = len(shorter.keys)
             keys, first, at = distinct(mix(np.append(shorter.keys, start)[before] * _FACTOR + vocabulary[words] + np.uint64(n)))
             self.grams.append(Grams(keys, at, before[first], shorter.at[first]))
-        self.totals, self.ours, spread = ([x.values.to_numpy(zero_copy_only=False) for x in row[name].values]
-                                          for name in ("totals", "ours", "spread"))
+        self.totals, self.ours, spread = ([_numbers(x, kind) for x in row[name].values]
+                                          for name, kind in (("totals", float), ("ours", bool), ("spread", float)))
         self.spread = [x.reshape(3, -1)[:, np.argsort(np.argsort(self.context_keys(n)))]
                        for n, x in enumerate(spread, 2) if n <= order]
 
@@ -156,31 +159,32 @@ def _cells(block: int, keys: np.ndarray, sums: np.ndarray, n_cells: int) -> Iter
     cut = np.flatnonzero(np.diff(cell, prepend=np.uint64(n_cells)))
     ends = np.append(cut, len(keys))
     n = len(cut)
-    flat = np.concatenate([sums[:, a:b].ravel() for a, b in zip(ends, ends[1:])]) if n else np.zeros(0)
+    parts = list(zip(ends, ends[1:]))
     yield pa.RecordBatch.from_arrays([
-        pa.array(np.full(n, block)), pa.array(cell[cut].astype(np.int64)),
-        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))), pa.array(np.full(n, len(sums)), pa.int32()),
-        pa.ListArray.from_arrays(pa.array(ends * len(sums), pa.int32()), pa.array(flat))], ["block", "cell", "keys", "n_values", "sums"])
+        pa.array(np.full(n, block)), pa.array(cell[cut].astype(np.int64)), pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+        pa.array(np.full(n, len(sums)), pa.int32()), pa.array([_bytes(sums[:, a:b].ravel()) for a, b in parts], pa.binary())],
+        ["block", "cell", "keys", "n_values", "sums"])
 
 
 def _add_up(told: pa.Table) -> pa.Table:
     """Totals of a cell's keys over all blocks, for each block in its own order; one block is told that a key is its own."""
     told = told.combine_chunks()
-    keys = np.concatenate([x.values.to_numpy() for x in told.column("keys")])
+    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in told.column("keys")]
+    keys = np.concatenate(found)
     _, first, place = distinct(keys)
     width = told.column("n_values")[0].as_py()
-    sums = np.concatenate([x.values.to_numpy().reshape(width, -1) for x in told.column("sums")], axis=1)
+    sums = np.concatenate([_numbers(x, float).reshape(width, -1) for x in told.column("sums")], axis=1)
     totals = np.stack([np.bincount(place, s) for s in sums])
     ours = np.zeros(len(keys), bool)
     ours[first] = True
     some = totals[0][totals[0] > 0]
     spectrum = np.append(np.bincount(np.minimum(some, FEW + 2).astype(int), minlength=FEW + 3)[1:FEW + 2], [len(some), some.sum()])
-    ends = np.cumsum([0, *(len(x) for x in told.column("keys"))])
+    ends = np.cumsum([0, *map(len, found)])
     spectra = [spectrum.astype(float)] + [np.zeros(0)] * (told.num_rows - 1)
     return pa.table({
         "block": told.column("block"), "cell": told.column("cell"),
-        "sums": pa.array([totals[:, place[a:b]].ravel() for a, b in zip(ends, ends[1:])], pa.list_(pa.float64())),
-        "ours": pa.array([ours[a:b] for a, b in zip(ends, ends[1:])], pa.list_(pa.bool_())),
+        "sums": pa.array([_bytes(totals[:, place[a:b]].ravel()) for a, b in zip(ends, ends[1:])], pa.binary()),
+        "ours": pa.array([_bytes(ours[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()),
         "spectrum": pa.array(spectra, pa.list_(pa.float64()))})
 
 
@@ -211,19 +215,18 @@ def _keep(packed: DataFrame, told: DataFrame, contexts: bool) -> DataFrame:
     """The blocks with what they were told, in the order of their sorted keys."""
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("cell").combine_chunks()
-        ours = [x.values.to_numpy(zero_copy_only=False) for x in right.column("ours")]
-        sums = np.concatenate([x.values.to_numpy().reshape(-1, len(o)) for x, o in zip(right.column("sums"), ours)], axis=1)
+        ours = [_numbers(x, bool) for x in right.column("ours")]
+        sums = np.concatenate([_numbers(x, float).reshape(-1, len(o)) for x, o in zip(right.column("sums"), ours)], axis=1)
         new = {"spread": sums.ravel()} if contexts else {"totals": sums[0], "ours": np.concatenate(ours)}
         for name, values in new.items():
             at = left.schema.get_field_index(name)
-            before = [x.values.to_numpy(zero_copy_only=False) for x in left.column(at)[0].values]
-            left = left.set_column(at, name, pa.array([[*before, values]], left.schema.field(at).type))
+            left = left.set_column(at, name, pa.array([[*left.column(at)[0].as_py(), _bytes(values)]], left.schema.field(at).type))
         return left
 
     return packed.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(keep, PACKED)
 
 
-def score_texts(docs: DataFrame, learn: Column, order: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     """The log10 probability of every text, under a model of the texts where `learn` is true.
 
     `docs` has doc_id and text; other columns are ignored.  Returns doc_id, learned, n_tokens (words and
