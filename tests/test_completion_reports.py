@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from batchgate import conf
 from batchgate.operators.timeline import REPORT_COLUMNS
 from batchgate.plans import completion
 from batchgate.plans.common import LotInputs
@@ -22,20 +23,13 @@ def test_report_log_matches_fold(spark, duck, data_dir, folder):
     assert normalize(got, REPORT_COLUMNS, JSON_COLS) == normalize(want, REPORT_COLUMNS, JSON_COLS)
 
 
-def test_hot_lot_chunking_gives_same_log(spark, data_dir):
-    """Splitting every lot with more than 3 messages into time chunks changes nothing."""
+@pytest.mark.parametrize("rows_per_piece, max_hot_keys", [(3, 100_000), (2, 5)])
+def test_cutting_hot_lots_gives_the_same_log(spark, data_dir, monkeypatch, rows_per_piece, max_hot_keys):
+    """Cutting every lot with more than a few messages changes nothing, whether their table is broadcast or shuffled."""
     root = f"{data_dir}/odd"
     plain = spark_rows(LotInputs(spark, root).reports)
-    chunked_inputs = LotInputs(spark, root, rows_per_chunk=3)
-    assert chunked_inputs.chunk_plan.chunked
-    chunked = spark_rows(chunked_inputs.reports)
-    assert normalize(chunked, REPORT_COLUMNS, JSON_COLS) == normalize(plain, REPORT_COLUMNS, JSON_COLS)
-
-
-def test_hot_lot_chunking_without_broadcast(spark, data_dir):
-    """Too many hot lots to broadcast: the chunk plan is joined by shuffle, same answer."""
-    root = f"{data_dir}/sf0.001"
-    plain = spark_rows(LotInputs(spark, root).reports)
-    inputs = LotInputs(spark, root, rows_per_chunk=2, max_hot_keys=5)
-    chunked = spark_rows(inputs.reports)
-    assert normalize(chunked, REPORT_COLUMNS, JSON_COLS) == normalize(plain, REPORT_COLUMNS, JSON_COLS)
+    monkeypatch.setattr(conf, "HOT_KEY_ROWS", rows_per_piece)
+    monkeypatch.setattr(conf, "MAX_BROADCAST_HOT_KEYS", max_hot_keys)
+    inputs = LotInputs(spark, root)
+    assert inputs.hot_lots.table.count() > 5
+    assert normalize(spark_rows(inputs.reports), REPORT_COLUMNS, JSON_COLS) == normalize(plain, REPORT_COLUMNS, JSON_COLS)
