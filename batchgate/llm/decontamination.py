@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.spans import WORD, blocks, hash_spans, mix, sequence_hashes, text_bytes, word_spans
-from batchgate.llm.tables import map_batches, saved
+from batchgate.llm.tables import map_batches, saved, with_row_ids
 
 GRAM, WINDOW = 6, 8
 PASSAGE = GRAM + WINDOW - 1
@@ -113,9 +113,20 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lower-cased.  A word is hit if it lies in PASSAGE consecutive words that are also
     in an item of `benchmark` (item_id, text), or in a whole item with fewer words.  A
     document is contaminated if a twentieth of its words is hit.  Null and empty
-    texts have no words.  Rows that share a doc_id share their hits; items without
-    item_id hit words but aren't listed.
+    texts have no words.  Every row is judged by its own text, also where doc_id is
+    null or repeated; items without item_id hit words but aren't listed.
     """
+    own, names = with_row_ids(docs.select("doc_id", "text"))
+    found = _passages(own.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    if names is None:
+        return found
+    return (found.join(names, F.col("doc_id") == F.col("_row"), "left")
+            .withColumn("doc_id", F.when(F.col("_row").isNull(), F.col("doc_id")).otherwise(F.col("_doc_id")))
+            .select(*found.columns))
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`benchmark_passages` of rows whose doc_id tells their text."""
     items = saved(_fingerprints(benchmark, "item_id", None, None)
                   .select("item_id", F.inline("prints")), "benchmark-prints")
     sizes = [r[0] for r in items.where(F.size("around") == 0).select("size").distinct().collect()]
@@ -144,7 +155,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     by_doc = hits.groupBy(F.col("doc_id").alias("id")).agg(
         covered.alias("hit"), F.array_sort(F.collect_set("item")).alias("found_items"))
     none = F.array().cast("array<string>")
-    return (found.join(by_doc, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    return (found.join(by_doc, F.col("doc_id") == F.col("id"), "left")
             .withColumn("n_hit", F.least("n_words", F.coalesce("hit", F.lit(0).cast("long"))))
             .withColumn("items", F.coalesce("found_items", none))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",

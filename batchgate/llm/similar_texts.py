@@ -34,11 +34,13 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from batchgate.llm.spans import BLANK, blocks, hash_spans, mix, sequence_hashes, text_bytes, word_spans
-from batchgate.llm.tables import components, discard, map_batches, saved
+from batchgate.llm.tables import components, discard, map_batches, saved, with_row_ids
 
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, spread array<byte>, signatures array<long>"
 #: Ranges of hashes in which the shingles of a set are counted.
 RANGES = 64
+#: Parts in a group, and how many of them may differ: each group gives a signature for every pair of its three parts.
+PARTS, SPARE = 3, 1
 _SALT = np.uint64(0xA0761D6478BD642F)
 #: Sets that share a key of differences are compared with each other up to this number, else with a centre again.
 FEW = 64
@@ -62,7 +64,7 @@ def shingle_sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 class Signatures:
     """Signatures of a set of hashes, for sets that link at a similarity of `least`."""
 
-    def __init__(self, least: Fraction, parts: int = 1, spare: int = 0):
+    def __init__(self, least: Fraction, parts: int = PARTS, spare: int = SPARE):
         self.least, self.parts, self.spare = least, parts, spare
         self.edges = [1]
         self.cut: dict[int, tuple[int, int, int]] = {}
@@ -279,7 +281,18 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
     words (empty, null) links with nothing.  Rows that share a doc_id each count as
     a document and return a row; rows without doc_id are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    own, names = with_row_ids(docs.select("doc_id", "text").where("doc_id is not null"))
+    found = _groups(own.select(F.col("_row").alias("doc_id"), "text"), words, least)
+    if names is None:
+        return found
+    named = saved(found.join(names, F.col("doc_id") == F.col("_row"), "left"), "groups")
+    smallest = named.groupBy("component_id").agg(F.min("_doc_id").alias("smallest")).where("smallest is not null")
+    return named.join(smallest, "component_id", "left").select(
+        F.coalesce("_doc_id", "doc_id").alias("doc_id"), "n_shingles", F.least("component_id", "smallest").alias("component_id"))
+
+
+def _groups(docs: DataFrame, words: int, least: Fraction) -> DataFrame:
+    """`similar_texts` of rows whose doc_id tells their text."""
     # The signatures are the bulk, and go once those that are shared are known.
     signed = saved(_profiles(docs, words, least), "signatures")
     profiles = saved(signed.drop("signatures"), "profiles")

@@ -15,6 +15,8 @@ import batchgate
 from batchgate.session import work_folder
 
 _shipped: set[str] = set()
+#: Numbers for rows without a doc_id of their own start here.
+OWN_IDS = 1 << 62
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
@@ -57,6 +59,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of docs (doc_id, text, ...) with `_row`, a number never null that tells their text.
+
+    It is the doc_id, but where that is null or several rows have it: there, it is
+    a number from OWN_IDS on, made from doc_id and text, so only equal rows have it in
+    common.  Those numbers come with their doc_id as a second table (_row, _doc_id),
+    which is None if there are none.
+    """
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    repeated = saved(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_n"))
+                     .where("_n > 1 or _id is null"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id")), None
+    made = F.lit(OWN_IDS) + F.xxhash64("doc_id", "text").bitwiseAND(F.lit(OWN_IDS - 1))
+    own = (docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+           .withColumn("_row", F.when(F.col("_n").isNull(), F.col("doc_id")).otherwise(made)).drop("_id", "_n"))
+    return own, saved(own.where(F.col("_row") >= OWN_IDS).select("_row", F.col("doc_id").alias("_doc_id")).distinct(), "own-ids")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: (id, component), from links (a, b).
 
