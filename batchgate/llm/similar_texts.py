@@ -296,12 +296,13 @@ def _groups(docs: DataFrame, words: int, least: Fraction) -> DataFrame:
     # The signatures are the bulk, and go once those that are shared are known.
     signed = saved(_profiles(docs, words, least), "signatures")
     profiles = saved(signed.drop("signatures"), "profiles")
-    classes = signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), F.first("signatures").alias("signatures"))
+    classes = saved(signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
+        F.min("doc_id").alias("node"), F.first("signatures").alias("signatures")).select("node", "signatures"), "classes")
+    discard(signed)
     same = Window.partitionBy("key")
     shared = saved(classes.select("node", F.explode("signatures").alias("key"))
                    .withColumn("size", F.count("*").over(same)).where("size > 1"), "signatures")
-    discard(signed)
+    discard(classes)
     # The set whose signatures most others have is compared first: links to it settle most of a group.
     ranks = shared.groupBy("node").agg(F.sum("size").alias("rank"))
     members = saved(shared.join(ranks, "node").select("key", "node", "rank"), "members")
