@@ -126,24 +126,24 @@ def _borders(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """SentencePiece ids of each text of (doc_id, text): (doc_id, part, ids, text).
+    """SentencePiece ids of each text of (doc_id, text), one row for each: (doc_id, ids, text).
 
-    The ids of the parts in order are what the model's own library gives for the
-    whole text, which may be empty or null (no ids).  `text` is what the ids of the
-    part decode to: the part itself, but for U+2581, which the model takes for a blank.
+    The ids are what the model's own library gives for the whole text, which may be
+    empty or null (no ids).  `text` is what they decode to: the text itself, but for
+    U+2581, which the model takes for a blank.  Texts of more than `chunk` characters
+    are encoded in parts.
     Every row is encoded by itself, so repeated rows and missing ids stay as they are.
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(model_file)
     name = model_file.rstrip("/").rpartition("/")[2]
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, part int, ids array<int>, text string"
 
-    def rows(doc_id, part, ids, ends, first) -> pa.RecordBatch:
+    def rows(row, part, ids, ends, first) -> pa.RecordBatch:
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
         texts = _pieces(name).decode([x.tolist() for x in np.split(ids, ends[1:-1])]) if len(ends) > 1 else []
         texts = [t[f:] for t, f in zip(texts, first)]
-        return pa.RecordBatch.from_arrays([doc_id, part, lists, pa.array(texts, pa.string())], ["doc_id", "part", "ids", "text"])
+        return pa.RecordBatch.from_arrays([row, part, lists, pa.array(texts, pa.string())], ["row", "part", "ids", "text"])
 
     def led(texts: pa.Array) -> pa.Array:
         """The model puts a blank before each text."""
@@ -160,11 +160,10 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFr
     def split(batches):
         reach = _pieces(name).longest
         for batch in batches:
-            for doc_id, row, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row")),
-                                         led(batch.column("text")).to_pylist()):
+            for row, text in zip(batch.column("row").to_pylist(), led(batch.column("text")).to_pylist()):
                 for part, at in enumerate(range(0, len(text), chunk)):
                     yield pa.RecordBatch.from_pylist([{
-                        "doc_id": doc_id, "row": row, "part": part, "before": text[max(0, at - reach):at],
+                        "row": row, "part": part, "before": text[max(0, at - reach):at],
                         "body": text[at:at + chunk], "after": text[at + chunk:at + chunk + reach]}], chunked)
 
     def matrices(batches):
@@ -182,19 +181,23 @@ def encode_texts(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFr
                 skip = model.states(before, body + after)[left][1]
                 more = model.states(before + body, after)[right][1]
                 ids = np.array(model.encode([(body + after[:more])[skip:]])[0], np.uint32)
-                yield rows(batch.column("doc_id").slice(i, 1), batch.column("part").slice(i, 1), ids,
+                yield rows(batch.column("row").slice(i, 1), batch.column("part").slice(i, 1), ids,
                            np.array([0, len(ids)]), [part == 0])
 
     long = F.coalesce(F.length("text"), F.lit(0)) > chunk
-    chunked = pa.schema([("doc_id", pa.int64()), ("row", pa.string()), ("part", pa.int32()),
+    chunked = pa.schema([("row", pa.string()), ("part", pa.int32()),
                          *((c, pa.string()) for c in ("before", "body", "after"))])
     # Rows with one id and text are one row of work; they get their number back at the end.
     same = docs.where(long).withColumn("row", F.concat_ws(":", "doc_id", F.sha2("text", 256)))
     chunks = saved(map_batches(same.dropDuplicates(["row"]), split,
-                               "doc_id long, row string, part int, before string, body string, after string"), "chunks")
+                               "row string, part int, before string, body string, after string"), "chunks")
     borders = (map_batches(chunks, matrices, "row string, part int, n_left int, matrix array<double>")
                .groupBy("row").applyInPandas(_borders, "row string, part int, left int, right int"))
-    times_seen = same.groupBy("row").count()
-    found = chunks.join(borders, ["row", "part"]).join(times_seen, "row").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
-    return map_batches(docs.where(~long), short, schema).unionByName(map_batches(found, trace_back, schema))
+    times_seen = same.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("count"))
+    parts = map_batches(chunks.join(borders, ["row", "part"]), trace_back, "row string, part int, ids array<int>, text string")
+    inner = F.array_sort(F.collect_list(F.struct("part", "ids", "text")))
+    whole = (parts.groupBy("row").agg(inner.alias("parts")).join(times_seen, "row")
+             .select("doc_id", F.flatten("parts.ids").alias("ids"), F.array_join("parts.text", "").alias("text"),
+                     F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy")).drop("copy"))
+    return (map_batches(docs.where(~long), short, "row long, part int, ids array<int>, text string")
+            .select(F.col("row").alias("doc_id"), "ids", "text").unionByName(whole))
