@@ -103,9 +103,9 @@ def test_ids_and_texts_of_long_texts_are_those_of_the_library(docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
-    got = {i: ([], "") for i, _ in texts}
-    for r in encode_texts(docs, path, chunk=700).orderBy("doc_id", "part").collect():
-        got[r.doc_id] = got[r.doc_id][0] + r["ids"], got[r.doc_id][1] + r.text
+    rows = encode_texts(docs.unionByName(docs.where("doc_id > 30")), path, chunk=700).collect()
+    assert len(rows) == len(texts) + sum(i > 30 for i, _ in texts)
+    got = {r.doc_id: (r["ids"], r.text) for r in rows}
     for i, text in texts:
         assert got[i] == (model.encode(text or ""), (text or "").replace("▁", " ")), i
 
@@ -160,6 +160,21 @@ def test_urls(spark):
     assert got[5][:2] == got[6][:2] == ("", "")
 
 
+def test_mined_url_rules(spark):
+    """Hosts made up for the test: most casino folders and one query lie on blocked hosts, and one host has a blocked folder."""
+    urls = [f"http://h{i}.bad.test/a/b/c/d/casino/{i}" for i in range(45)] + [f"http://h{i}.bad.test/?id={i}&ad=x" for i in range(45)]
+    urls += [f"http://mixed.test/de/{i}" for i in range(20)] + [f"http://mixed.test/en/{i}" for i in range(80)]
+    open_urls = {"http://new.test/a/b/c/d/casino/1": "block", "http://other.test/?ad=x": "block", "http://other.test/?ad=y": "allow",
+                 "http://mixed.test/fr/": "allow", "http://new.test/q/": "allow"}
+    long = "http://long.test/" + "/".join(f"p{chr(97 + i % 26)}{'x' * i}" for i in range(60))
+    rows = list(enumerate([*urls, *open_urls, *[long] * 8]))
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"),
+                                                    (("block", "bad.test", "/"), ("block", "mixed.test", "/de/"))).collect()}
+    assert [got[i] for i in range(190)] == ["block"] * 110 + ["allow"] * 80
+    assert [got[190 + i] for i in range(len(open_urls))] == list(open_urls.values())
+    assert [got[195 + i] for i in range(8)] == ["allow"] * 8
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((30, 16))
