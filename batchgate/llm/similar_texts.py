@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations, product
 
 import numpy as np
@@ -37,6 +38,8 @@ from batchgate.llm.spans import BLANK, blocks, hash_spans, mix, sequence_hashes,
 from batchgate.llm.tables import components, discard, map_batches, saved, with_row_ids
 
 PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, spread array<byte>, signatures array<long>"
+#: Signatures are dealt out in so many slices, one after another: only one of them is on disk a second time.
+SLICES = 4
 #: Ranges of hashes in which the shingles of a set are counted.
 RANGES = 64
 #: Parts in a group, and how many of them may differ: each group gives a signature for every pair of its three parts.
@@ -209,8 +212,7 @@ def _difference_keys(compared: DataFrame, least: Fraction) -> DataFrame:
     """
     lowest = (1 - least) / (1 + least)
     compared = compared.where(F.size("differences") > 0)
-    crowded = compared.groupBy("centre").count().where(F.col("count") > FREQUENT).select("centre")
-    frequent = (compared.join(crowded, "centre", "left_semi").select("centre", F.explode("differences").alias("hash"))
+    frequent = (compared.select("centre", F.explode("differences").alias("hash"))
                 .groupBy("centre", "hash").count().where(F.col("count") > FREQUENT)
                 .groupBy("centre").agg(F.collect_list("hash").alias("hashes"), F.collect_list("count").alias("counts")))
 
@@ -282,7 +284,7 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
     a document and return a row; rows without doc_id are left out.
     """
     own, names = with_row_ids(docs.select("doc_id", "text").where("doc_id is not null"))
-    found = _groups(own.select(F.col("_row").alias("doc_id"), "text"), words, least)
+    found = _groups(own.select(F.col("_row").alias("doc_id"), "text"), words, least, names is not None)
     if names is None:
         return found
     named = saved(found.join(names, F.col("doc_id") == F.col("_row"), "left"), "groups")
@@ -291,22 +293,34 @@ def similar_texts(docs: DataFrame, words: int = 5, least: Fraction = Fraction(8,
         F.coalesce("_doc_id", "doc_id").alias("doc_id"), "n_shingles", F.least("component_id", "smallest").alias("component_id"))
 
 
-def _groups(docs: DataFrame, words: int, least: Fraction) -> DataFrame:
-    """`similar_texts` of rows whose doc_id tells their text."""
+def _shared_signatures(signed: DataFrame, classes: DataFrame, repeated: bool) -> list[DataFrame]:
+    """Signatures (key) that several classes have, with the class (node) and how many have it (size), in slices."""
+    slices = []
+    for i in range(SLICES):
+        chosen = F.filter("signatures", lambda key: F.pmod(key, F.lit(SLICES)) == i)
+        own = signed.select(F.col("doc_id").alias("node"), chosen.alias("signatures")).join(classes, "node", "left_semi")
+        own = own.dropDuplicates(["node"]) if repeated else own
+        slices.append(saved(own.select("node", F.explode("signatures").alias("key"))
+                            .withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1"), "signatures"))
+    return slices
+
+
+def _groups(docs: DataFrame, words: int, least: Fraction, repeated: bool) -> DataFrame:
+    """`similar_texts` of rows whose doc_id tells their text; rows may be `repeated`."""
     # The signatures are the bulk, and go once those that are shared are known.
     signed = saved(_profiles(docs, words, least), "signatures")
     profiles = saved(signed.drop("signatures"), "profiles")
-    classes = saved(signed.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), F.first("signatures").alias("signatures")).select("node", "signatures"), "classes")
-    discard(signed)
+    classes = saved(profiles.where("n_shingles > 0").groupBy("n_shingles", "set_a", "set_b")
+                    .agg(F.min("doc_id").alias("node")).select("node"), "classes")
     same = Window.partitionBy("key")
-    shared = saved(classes.select("node", F.explode("signatures").alias("key"))
-                   .withColumn("size", F.count("*").over(same)).where("size > 1"), "signatures")
-    discard(classes)
+    slices = _shared_signatures(signed, classes, repeated)
+    shared = reduce(DataFrame.unionByName, slices)
+    discard(signed)
     # The set whose signatures most others have is compared first: links to it settle most of a group.
     ranks = shared.groupBy("node").agg(F.sum("size").alias("rank"))
     members = saved(shared.join(ranks, "node").select("key", "node", "rank"), "members")
-    discard(shared)
+    for part in slices:
+        discard(part)
     sets = links = None
     while not members.isEmpty():
         centres = members.groupBy("key").agg(F.max(F.struct("rank", "node")).alias("top"), F.count("*").alias("n"))

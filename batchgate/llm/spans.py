@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time: bounds the temporary arrays, about 40 bytes for each.
-HASH_BLOCK = 1 << 21
+HASH_BLOCK = 1 << 18
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(20260901).integers(1, 2**63, 256, dtype=np.uint64)
@@ -52,7 +52,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, at - at[0]
 
 
-def blocks(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch cut into runs of rows of about `most` bytes of text, one row at least."""
     _, at = text_bytes(batch.column(column))
     row = 0
