@@ -38,7 +38,7 @@ def word_counts(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
     """How often (n) each lower-cased word of enough letters occurs in all texts, if often enough."""
     def count(batches):
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", 4 << 20):
                 data, at = text_bytes(part.column("text"))
                 spans = letter_runs(data, at)
                 long = np.flatnonzero(spans.end - spans.start >= letters)
@@ -51,6 +51,8 @@ def word_counts(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= times))
 
 
+#: Up to this number, states are sent to all tasks; more of them would fill the memory of the driver.
+FEW = 100_000
 #: Follows every word in the trie.
 _END = "\0"
 
@@ -79,6 +81,7 @@ def near_words(words: DataFrame) -> DataFrame:
     # An edge also tells which letters follow it, so that a state is only made where its next letter goes on.
     onward = steps.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set("letter"), "").alias("next"))
     edges = saved(steps.join(onward, "child", "left").withColumn("next", F.coalesce("next", F.lit(""))), "trie")
+    joined_by_key = edges.hint("merge")
     places = both.withColumn("at", F.explode(F.sequence(F.floor((length - 1) / 2).cast("int"), length - 1))).select(
         "word", node(F.col("at")).alias("node"), F.substring(F.col("letters"), F.col("at") + 1, length).alias("rest"))
     first, second = _letter(1), _letter(2)
@@ -86,12 +89,12 @@ def near_words(words: DataFrame) -> DataFrame:
     passed = places.where((first != _END) & (first != second)).select("word", "node", _after(2).alias("rest"))
     replaced = F.when((first != _END) & F.contains("next", second), _after(2))
     added = F.when(F.contains("next", first), F.col("rest"))
-    turned = (places.join(edges, "node").where((F.col("letter") != first) & (F.col("letter") != _END))
+    turned = (places.join(joined_by_key, "node").where((F.col("letter") != first) & (F.col("letter") != _END))
               .where(replaced.isNotNull() | added.isNotNull())
               .select("word", F.col("child").alias("node"), F.explode(F.array_compact(F.array(replaced, added))).alias("rest")))
     rounds = [saved(passed.unionByName(turned), "states")]
-    while not (going := rounds[-1].where("rest <> ''")).isEmpty():
-        rounds.append(saved(going.withColumn("letter", first).join(edges, ["node", "letter"])
+    while n := (going := rounds[-1].where("rest <> ''")).count():
+        rounds.append(saved(going.withColumn("letter", first).join(edges if n <= FEW else joined_by_key, ["node", "letter"])
                             .where((second == "") | F.contains("next", second))
                             .select("word", F.col("child").alias("node"), _after(2).alias("rest")), "states"))
     ended = reduce(DataFrame.unionByName, (states.where("rest = ''").select("word", "node") for states in rounds))
@@ -105,17 +108,18 @@ def spelling_forms(words: DataFrame, share: int = 2) -> DataFrame:
     order, if it is at least `share` times as frequent as the word.  So frequencies
     rise along forms, and chains end.  A word without a form is its own root.
     """
-    words = saved(words.select("word", "n"), "words")
+    # Compressed tables look small enough to be sent to all tasks when their rows no longer are.
+    words = saved(words.select("word", "n"), "words").hint("merge")
     near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     has_form = -F.col("best.col1") >= share * F.col("n")
     forms = saved(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(has_form, F.col("best.near")).alias("form"),
-        F.when(has_form, -F.col("best.col1")).alias("form_n")), "forms")
+        F.when(has_form, -F.col("best.col1")).alias("form_n")), "forms").hint("merge")
     # Each round doubles how far every word has followed its forms.
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
-        roots = saved(roots, "roots")
+        roots = saved(roots, "roots").hint("merge")
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
         joined = roots.join(onward, "root", "left")
         if joined.where("further is not null").isEmpty():
