@@ -54,12 +54,16 @@ CUT_BITS = 20
 
 @dataclass
 class Step:
-    """Running values to add; `finish` derives further columns from them before the next step."""
+    """Running values to add; `finish` derives further columns from them before the next step.
+
+    `ends` names a column that is true on the last message of each key.
+    """
 
     sums: dict[str, Column] = field(default_factory=dict)
     lasts: dict[str, Column] = field(default_factory=dict)
     prev_lasts: dict[str, Column] = field(default_factory=dict)
     descending: bool = False
+    ends: str | None = None
     finish: Callable[[DataFrame], DataFrame] = lambda df: df
 
 
@@ -112,9 +116,10 @@ def _order(step: Step, *columns: str) -> list[Column]:
 
 def _windows(df: DataFrame, step: Step, by: list[str]) -> dict[str, Column]:
     w = Window.partitionBy(*by).orderBy(*_order(step, *ORDER_COLUMNS))
+    ends = {step.ends: F.lead(F.lit(True)).over(w).isNull()} if step.ends else {}
     so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return ({n: F.coalesce(F.sum(e).over(so_far), F.lit(0)) for n, e in step.sums.items()}
+    return (ends | {n: F.coalesce(F.sum(e).over(so_far), F.lit(0)) for n, e in step.sums.items()}
             | {n: F.last(e, ignorenulls=True).over(so_far) for n, e in step.lasts.items()}
             | {n: F.last(e, ignorenulls=True).over(before) for n, e in step.prev_lasts.items()})
 
@@ -128,13 +133,15 @@ def _fold_piece_by_piece(df: DataFrame, key: str, step: Step) -> DataFrame:
         *(pick(e, F.when(e.isNotNull(), order_key())).alias(n) for n, e in last.items()))
     earlier = (Window.partitionBy(key).orderBy(*_order(step, PIECE))
                .rowsBetween(Window.unboundedPreceding, -1))
-    start = totals.select(*by, *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_start_{n}") for n in step.sums),
+    final = F.lead(PIECE).over(Window.partitionBy(key).orderBy(*_order(step, PIECE))).isNull()
+    start = totals.select(*by, final.alias("_final"), *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"_start_{n}") for n in step.sums),
                           *(F.last(n, ignorenulls=True).over(earlier).alias(f"_start_{n}") for n in last))
     joined = df.join(start, by)
     within = _windows(joined, step, by)
     whole = ({n: within[n] + F.col(f"_start_{n}") for n in step.sums}
-             | {n: F.coalesce(within[n], F.col(f"_start_{n}")) for n in last})
-    return joined.withColumns(whole).drop(*(f"_start_{n}" for n in whole))
+             | {n: F.coalesce(within[n], F.col(f"_start_{n}")) for n in last}
+             | ({step.ends: within[step.ends] & F.col("_final")} if step.ends else {}))
+    return joined.withColumns(whole).drop("_final", *(f"_start_{n}" for n in whole))
 
 
 def running_fold(df: DataFrame, hot: HotKeys, *steps: Step) -> DataFrame:

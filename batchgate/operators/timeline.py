@@ -10,7 +10,8 @@ State after a message, in message order within the lot:
 * `expected`, `mes_result` - count and result of the latest usable status;
 * `emit` - the message completes the lot: a status exists and
   1 <= check_count == expected;
-* `revision` - reports emitted so far, including this message's.
+* `revision` - reports emitted so far, including this message's;
+* `final` - no later message of the lot follows.
 
 Reports are never withdrawn: a lot that later overshoots keeps its reports,
 and every message that leaves the counts equal reports again (a resent status
@@ -22,8 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.conf import SLOT_SOURCES
-from batchgate.functions.order import order_key
+from batchgate.conf import ORDER_COLUMNS, SLOT_SOURCES
 from batchgate.operators import keyed
 from batchgate.operators.scan import NO_HOT_KEYS, HotKeys, Step, running_fold
 
@@ -91,7 +91,7 @@ def lot_timeline(messages: DataFrame, hot: HotKeys = NO_HOT_KEYS, seeds: DataFra
     state = Step(sums={"check_count": received.cast("long")}, finish=complete,
                  lasts={**{s: F.when(is_seed, F.col(f"seed_{s}")).otherwise(slot_value(s)) for s in SLOTS},
                         "_status": status})
-    revision = Step(sums={"revision": F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))},
+    revision = Step(ends="final", sums={"revision": F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))},
                     finish=lambda df: df.withColumn("revision", F.col("revision").cast("int")))
     folded = running_fold(base, hot, state, revision, *more)
     return folded.where(~is_seed).drop("_msg_expected", *SEED_COLUMNS)
@@ -104,11 +104,14 @@ def report_log(timeline: DataFrame) -> DataFrame:
 
 def lot_state_of(tl: DataFrame) -> DataFrame:
     """Per lot of a timeline, the state after its last message."""
-    last = F.max_by(F.struct("check_count", *SLOTS, "expected", "mes_result", "revision", "created_at"),
-                    order_key())
-    return (tl.groupBy("key").agg(last.alias("s"))
-            .select("key", "s.check_count", *[f"s.{s}" for s in SLOTS], "s.expected", "s.mes_result",
-                    "s.revision", F.col("s.created_at").alias("last_at")))
+    return tl.where("final").select("key", "check_count", *SLOTS, "expected", "mes_result", "revision",
+                                    F.col("created_at").alias("last_at"))
+
+
+def reports_and_states(tl: DataFrame) -> DataFrame:
+    """What `report_log` and `lot_state_of` need of a timeline, to be stored for both."""
+    return tl.where(F.col("emit") | F.col("final")).select(
+        "key", *ORDER_COLUMNS, "check_count", *SLOTS, "expected", "mes_result", "revision", "emit", "final")
 
 
 def accumulator_changelog(timeline: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The live report feed: completion rules over the four feeds read as streams.
 
-1. Messages with a key and a value are de-copied on their identity
+1. Messages with a key and a value are decoded with the expressions of the
+   batch jobs and de-copied on their identity
    (table, partition_id, log_offset) by Spark's streaming de-duplication; its
    state remembers every identity, so a copy landing in a later trigger is
    still dropped (state never expires, nothing is late).
-2. Each trigger decodes its messages once, with the expressions of the batch
-   jobs.  The state of the lots it touches comes from a keyed table and starts
+2. In each trigger, the state of the lots it touches comes from a keyed table and starts
    their timelines; the fold is that of the batch jobs, so it runs without
    Python and cuts hot lots.
 3. The trigger's reports are handed to the sink, unusable messages are set
@@ -39,25 +39,29 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def new_messages(envelope: DataFrame) -> DataFrame:
-    """De-copied stream of the messages with a key and a value (state: seen identities)."""
-    return records.drop_null_records(envelope).dropDuplicates(records.IDENTITY)
+    """De-copied, decoded stream of the messages with a key and a value (state: seen identities).
+
+    Payloads are decoded first, so that usable ones needn't be shuffled.
+    """
+    return (records.classify_messages(records.drop_null_records(envelope)).drop("timestamp_type")
+            .dropDuplicates(records.IDENTITY))
 
 
 def usable_stream(envelope: DataFrame) -> DataFrame:
     """De-copied, decoded stream of usable messages."""
-    return records.usable(records.classify_messages(new_messages(envelope)))
+    return records.usable(new_messages(envelope))
 
 
 def quarantine(envelope: DataFrame) -> DataFrame:
     """De-copied stream of unusable messages with their reason (append mode)."""
-    return records.validate_records(records.classify_messages(new_messages(envelope)))
+    return records.validate_records(new_messages(envelope))
 
 
 def fold_messages(messages: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The timeline of a trigger's usable messages, from the `known` state of their lots on."""
+    """Reports and last states in a trigger's usable messages, from the `known` state of their lots on."""
     if known is not None:
         known = known.join(messages.select("key").distinct(), "key", "left_semi")
-    return stored(timeline.lot_timeline(messages, find_hot_keys(messages), known), "live-timeline")
+    return stored(timeline.reports_and_states(timeline.lot_timeline(messages, find_hot_keys(messages), known)), "live-timeline")
 
 
 def start_lot_fold(envelope: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None],
@@ -80,7 +84,7 @@ def start_lot_fold(envelope: DataFrame, checkpoint: str, publish: Callable[[Data
         if lots.has(number + 1):
             return
         with temporary_tables(batch.sparkSession):
-            decoded = stored(records.classify_messages(batch), "live-messages")
+            decoded = stored(batch, "live-messages")
             states = fold_messages(records.usable(decoded), lots.read(before=number + 1))
             publish(timeline.report_log(states), number)
             if quarantine_sink:

@@ -70,7 +70,7 @@ def start_overdue_lots(envelope: DataFrame, sink: str, checkpoint: str, hours: f
         if watched.has(number + 1):
             return
         with temporary_tables(batch.sparkSession):
-            decoded = stored(records.classify_messages(batch).drop("value"), "live-messages")
+            decoded = stored(batch.drop("value"), "live-messages")
             lots = stored(watch_lots(decoded, watched.read(before=number + 1), hours), "watched-lots")
             now = lots.agg(F.max(F.unix_micros("seen_at"))).first()[0]
             overdue = ~F.col("settled") & F.coalesce(F.unix_micros("due_at") < F.lit(now), F.lit(False))
