@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from batchgate import conf
 from batchgate.operators import records, timeline
 from batchgate.operators.scan import HotKeys, Step, find_hot_keys
+from batchgate.session import stored
 from batchgate.sources import tables
 
 
@@ -22,11 +23,13 @@ class LotInputs:
     """The four feed tables under `root`, and what every job derives from them."""
 
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False,
-                 envelope: DataFrame | None = None, strict: bool = False):
+                 envelope: DataFrame | None = None, strict: bool = False, keep: bool = False):
+        """With `keep`, decoded messages are written to the shared folder once, for jobs that need them several times."""
         self.spark = spark
         self.root = root
         self.lenient = lenient
         self.strict = strict
+        self.keep = keep
         self._envelope = envelope
 
     @cached_property
@@ -40,7 +43,8 @@ class LotInputs:
     def decoded(self) -> DataFrame:
         """Non-null, de-copied messages with decoded fields and an unusable-reason."""
         decoded = records.decoded_messages(self.envelope, lenient=self.lenient)
-        return records.fail_on_unusable(decoded) if self.strict else decoded
+        decoded = records.fail_on_unusable(decoded) if self.strict else decoded
+        return stored(decoded, "messages") if self.keep else decoded
 
     @cached_property
     def usable(self) -> DataFrame:

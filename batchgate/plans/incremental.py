@@ -71,12 +71,12 @@ def run_increment(spark: SparkSession, root: str, store: str, upper_bound: dt.da
     window = F.col("created_at") <= F.timestamp_micros(F.lit(bound))
     if prev_bound is not None:
         window = window & (F.col("created_at") > F.timestamp_micros(F.lit(prev_bound)))
-    inputs = LotInputs(spark, root, envelope=env.where(window))
+    inputs = LotInputs(spark, root, envelope=env.where(window), keep=True)
     prev_state = spark.read.parquet(f"{store}/state/run_id={prev_id}") if runs else None
     run_keys = inputs.usable.select("key").distinct()
     seeds = prev_state.join(run_keys, "key", "left_semi") if prev_state is not None else None
     steps = work_folder(spark, "timeline")
-    timeline.lot_timeline(inputs.usable, inputs.hot_lots, seeds=seeds).write.parquet(steps)
+    timeline.reports_and_states(timeline.lot_timeline(inputs.usable, inputs.hot_lots, seeds=seeds)).write.parquet(steps)
     tl = spark.read.parquet(steps)
     reports = timeline.report_log(tl)
     reports.write.mode("overwrite").parquet(f"{store}/reports/run_id={run_id}")
