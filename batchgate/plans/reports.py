@@ -202,7 +202,7 @@ def unreported_lots(spark: SparkSession, root: str) -> DataFrame:
     only by case or surrounding blanks.  The latter are counted per common form and
     taken less the lot's own, so ids are never paired with each other.
     """
-    inputs = LotInputs(spark, root)
+    inputs = LotInputs(spark, root, keep=True)
     is_status, unusable = F.col("kind") == "status", F.col("reason").isNotNull()
     bad = inputs.decoded.where(unusable).groupBy("key").agg(
         F.count_if(~is_status).alias("unusable_results"), F.count_if(is_status).alias("unusable_statuses"))
