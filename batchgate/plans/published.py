@@ -12,6 +12,7 @@ from batchgate.functions.order import order_key
 from batchgate.operators import records
 from batchgate.plans.common import LotInputs
 from batchgate.plans.reports import json_differs, latest_of, upserted
+from batchgate.session import stored
 from batchgate.sources import sinks, tables
 
 SLOTS = list(SLOT_JSON_FIELDS)
@@ -121,8 +122,8 @@ def report_delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     joined by their content, so a lot with very many messages is reduced first.
     """
     wanted = publish_reports(spark, root).select("key", "revision", J.canonical("value").alias("content"))
-    sent = (decode_reports(tables.read_reports(spark, root)).where("parsed")
-            .groupBy(F.col("batch_id").alias("key"), J.canonical("value").alias("content")).agg(F.count(F.lit(1)).alias("n")))
+    sent = stored(decode_reports(tables.read_reports(spark, root)).where("parsed")
+                  .groupBy(F.col("batch_id").alias("key"), J.canonical("value").alias("content")).agg(F.count(F.lit(1)).alias("n")), "sent")
     delivered = sent.select("key", "content", F.lit(True).alias("delivered"))
     missing = F.array_sort(F.collect_list(F.when(F.col("delivered").isNull(), F.col("revision").cast("int"))))
     gaps = (wanted.join(delivered, ["key", "content"], "left").groupBy("key")
