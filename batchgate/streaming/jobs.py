@@ -121,8 +121,8 @@ def stream_completion_reports_seeded(spark: SparkSession, root: str, cutoff: str
     """A backfill up to `cutoff` (UTC) and the live job that takes over from it, as one report log."""
     folder = work_folder(spark, "stream_completion_reports_seeded")
     until = F.timestamp_seconds(F.lit(calendar.timegm(time.strptime(cutoff, "%Y-%m-%d %H:%M:%S"))))
-    backfill = stored(LotInputs(spark, root, envelope=tables.read_feeds(spark, root).where(F.col("created_at") <= until)).timeline,
-                      "backfill")
+    past = LotInputs(spark, root, envelope=tables.read_feeds(spark, root).where(F.col("created_at") <= until))
+    backfill = stored(timeline.reports_and_states(past.timeline), "backfill")
     timeline.report_log(backfill).write.parquet(f"{folder}/reports/trigger_id=-1")
     timeline.lot_state_of(backfill).write.parquet(f"{folder}/state")
     start_completion_reports(spark, tables.feed_paths(root), f"{folder}/reports", f"{folder}/checkpoint",
