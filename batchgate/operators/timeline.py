@@ -20,11 +20,11 @@ reports twice).  State never expires, so a reused lot id continues counting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.conf import ORDER_COLUMNS, SLOT_SOURCES
-from batchgate.operators import keyed
+from batchgate.operators import keyed, records
 from batchgate.operators.scan import NO_HOT_KEYS, HotKeys, Step, running_fold
 
 SLOTS = list(SLOT_SOURCES)
@@ -59,10 +59,29 @@ def seed_rows(state: DataFrame) -> DataFrame:
     )
 
 
+def without_copies(kept: Column | None = None) -> Step:
+    """Drops copies of messages as a first step of a fold: they follow each other in message order.
+
+    Of the others, those that are `kept` stay.  A filter here doesn't make Spark decode
+    payloads twice, as one before the fold does.
+    """
+    kept = F.lit(True) if kept is None else kept
+    identity = F.struct("feed", "partition_id", "log_offset")
+    return Step(prev_lasts={"_before": identity},
+                finish=lambda df: df.where(kept & ~F.coalesce(F.col("_before") == identity, F.lit(False))).drop("_before"))
+
+
+def usable_by_lot(decoded: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """The usable messages without copies, grouped and ordered by lot, so that aggregates by lot neither shuffle nor sort again."""
+    return records.usable(running_fold(decoded, hot, without_copies()))
+
+
 def lot_timeline(messages: DataFrame, hot: HotKeys = NO_HOT_KEYS, seeds: DataFrame | None = None,
-                 *more: Step) -> DataFrame:
+                 *more: Step, copied: bool = False) -> DataFrame:
     """Per usable message (status or result), the lot's state just after it.
 
+    With `copied`, `messages` may hold copies, which count once.
+
     `seeds` (a saved lot-state table) starts lots from a saved state, before all
     of their messages.  Seed rows are not part of the output.  Further steps may
     fold what the first two give.
@@ -93,7 +112,7 @@ def lot_timeline(messages: DataFrame, hot: HotKeys = NO_HOT_KEYS, seeds: DataFra
                         "_status": status})
     revision = Step(ends="final", sums={"revision": F.col("emit").cast("int") + F.coalesce(F.col("seed_revision"), F.lit(0))},
                     finish=lambda df: df.withColumn("revision", F.col("revision").cast("int")))
-    folded = running_fold(base, hot, state, revision, *more)
+    folded = running_fold(base, hot, *([without_copies()] if copied else []), state, revision, *more)
     return folded.where(~is_seed).drop("_msg_expected", *SEED_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from batchgate.functions.order import utc_date, utc_hour_start
 from batchgate.operators import records, snapshot
 from batchgate.operators.keyed import common_form
 from batchgate.operators.scan import Step, running_fold
+from batchgate.operators.timeline import without_copies
 from batchgate.plans.common import LotInputs
 from batchgate.sources import tables
 
@@ -167,16 +168,18 @@ def blocking_status_records(spark: SparkSession, root: str) -> DataFrame:
     would fail on: a usable result of the lot comes before them, or follows
     them with no other status in between."""
     inputs = LotInputs(spark, root)
-    d = inputs.decoded
     is_status = F.col("kind") == "status"
-    seq = d.where(is_status | F.col("reason").isNull()).select(
-        "key", "feed", "topic", "partition_id", "log_offset", "created_at", "kind", "reason", "value")
-    both = running_fold(seq, inputs.hot_lots,
-                        Step(sums={"_results_before": (F.col("kind") == "result").cast("long")}),
-                        Step(prev_lasts={"_next_kind": F.col("kind")}, descending=True))
-    bad = is_status & F.col("reason").isin("invalid_json", "bad_count")
-    blocks = (F.col("_results_before") > 0) | F.coalesce(F.col("_next_kind") == "result", F.lit(False))
-    return both.where(bad & blocks).select("key", "partition_id", "log_offset", "created_at", "reason", "value")
+    bad = F.coalesce(is_status & F.col("reason").isin("invalid_json", "bad_count"), F.lit(False))
+    status = F.struct("partition_id", "log_offset", "created_at", "reason", "value")
+    seq = records.classify_messages(records.drop_null_records(inputs.envelope)).select(
+        "key", "feed", "topic", "partition_id", "log_offset", "created_at", "kind", "reason", F.when(bad, status).alias("_bad"))
+    # One pass in message order: the first result of a lot also tells of the status just before it.
+    folded = running_fold(seq, inputs.hot_lots, without_copies(is_status | F.col("reason").isNull()), Step(
+        sums={"_results": (~is_status).cast("long")}, prev_lasts={"_last": F.struct("_bad")}))
+    blocking = (F.when(is_status & (F.col("_results") > 0), F.col("_bad"))
+                .when(~is_status & (F.col("_results") == 1), F.col("_last._bad")))
+    return (folded.select("key", blocking.alias("_status")).where(F.col("_status").isNotNull())
+            .select("key", "_status.*"))
 
 
 def check_result_flips(spark: SparkSession, root: str) -> DataFrame:
