@@ -50,6 +50,12 @@ class LotInputs:
     def usable(self) -> DataFrame:
         return records.usable(self.decoded)
 
+    @cached_property
+    def usable_by_lot(self) -> DataFrame:
+        """The usable messages, de-copied after one shuffle by lot, for aggregates by lot of few columns."""
+        messages = records.classify_messages(records.drop_null_records(self.envelope), lenient=self.lenient)
+        return timeline.usable_by_lot(messages, self.hot_lots)
+
     @cached_property
     def hot_lots(self) -> HotKeys:
         # conf is read here so that a deployment (or a test) can tune it

@@ -62,7 +62,7 @@ def complete_now(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_progress(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot.batch_progress(LotInputs(spark, root).usable)
+    return snapshot.batch_progress(LotInputs(spark, root).usable_by_lot)
 
 
 def accumulator_changelog(spark: SparkSession, root: str) -> DataFrame:
