@@ -109,7 +109,7 @@ def pending_batch_aging(spark: SparkSession, root: str) -> DataFrame:
     # One scalar: the newest producer time over all non-null messages.
     as_of_micros = (inputs.envelope.where(F.col("key").isNotNull() & F.col("value").isNotNull())
                     .agg(F.max(F.unix_micros("created_at"))).first()[0])
-    lots = snapshot.batch_progress(inputs.usable, F.max("created_at").alias("last_at"))
+    lots = snapshot.batch_progress(inputs.usable_by_lot, F.max("created_at").alias("last_at"))
     age = (F.lit(as_of_micros) - F.unix_micros("last_at")) / F.lit(3_600_000_000.0)
     return (lots.where(F.col("state") == "pending")
             .select("key", "received", "expected", "last_at", age.alias("age_hours")))
