@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.operators import records, timeline
-from batchgate.session import stored, temporary_tables, use_rocksdb_state, write_once
+from batchgate.session import stored, temporary_tables, write_once
 from batchgate.sources.keyed_table import KeyedTable
 from batchgate.streaming.completion import AVAILABLE_NOW, fold_messages, new_messages
+from batchgate.streaming.seen import SeenMessages
 
 ALERT_SCHEMA = "key STRING, started_at TIMESTAMP, due_at TIMESTAMP, received BIGINT, expected INT"
 
@@ -60,22 +61,23 @@ def start_overdue_lots(envelope: DataFrame, sink: str, checkpoint: str, hours: f
 
     What earlier triggers counted for a lot stays counted if a late message moves its start.
     """
-    use_rocksdb_state(envelope.sparkSession)
-    tables: list[KeyedTable] = []
+    tables: list = []
 
     def handle(batch: DataFrame, number: int) -> None:
         if not tables:
-            tables.append(KeyedTable(batch.sparkSession, f"{checkpoint}/watched"))
-        [watched] = tables
+            tables.extend([KeyedTable(batch.sparkSession, f"{checkpoint}/watched"),
+                           SeenMessages(batch.sparkSession, f"{checkpoint}/seen")])
+        watched, seen = tables
         if watched.has(number + 1):
             return
         with temporary_tables(batch.sparkSession):
-            decoded = stored(batch.drop("value"), "live-messages")
+            decoded = stored(seen.unseen(batch.drop("value"), number + 1), "live-messages")
             lots = stored(watch_lots(decoded, watched.read(before=number + 1), hours), "watched-lots")
             now = lots.agg(F.max(F.unix_micros("seen_at"))).first()[0]
             overdue = ~F.col("settled") & F.coalesce(F.unix_micros("due_at") < F.lit(now), F.lit(False))
             write_once(lots.where(overdue).select("key", "started_at", "due_at", F.col("check_count").alias("received"),
                                                   "expected"), f"{sink}/trigger_id={number}")
+            seen.add(decoded, number + 1)
             changed = lots.where(F.col("touched") | overdue | (F.unix_micros("seen_at") == F.lit(now)))
             watched.upsert(changed.select("key", "started_at", "seen_at", "check_count", "expected",
                                           (F.col("settled") | overdue).alias("settled")), number + 1)
