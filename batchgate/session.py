@@ -123,8 +123,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Make new streaming queries keep state in RocksDB.
 
-    The live report feed's stateful processor needs it, and large per-lot
-    state belongs on disk anyway.  A provider chosen explicitly by the user
+    Large state belongs on disk.  A provider chosen explicitly by the user
     (anything but Spark's in-memory default) is left alone.
     """
     key = "spark.sql.streaming.stateStore.providerClass"

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchgate.conf import FEED_TABLES, RESULT_FEEDS, STATUS_FEED
 from batchgate.operators import timeline
 from batchgate.plans.common import LotInputs
-from batchgate.session import stored, work_folder, write_once
+from batchgate.session import stored, use_rocksdb_state, work_folder, write_once
 from batchgate.sources import sinks, tables
 from batchgate.streaming import completion
 from batchgate.streaming import tables as live
@@ -73,6 +73,7 @@ def start_validate_records(spark: SparkSession, paths: dict[str, str], sink: str
                            trigger: dict | None = None, max_files_per_trigger: int | None = None,
                            ) -> StreamingQuery:
     """Append unusable messages (first failing reason) to `sink` as they arrive."""
+    use_rocksdb_state(spark)
     bad = completion.quarantine(feed_envelope(spark, paths, max_files_per_trigger))
     return (bad.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start(sink))
@@ -138,7 +139,7 @@ def stream_validate_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/quarantine")
 
 
-def _run_table(spark: SparkSession, name: str, updates: DataFrame, key: str, on_batch=None) -> DataFrame:
+def _run_table(spark: SparkSession, name: str, updates: DataFrame | live.LotTable, key: str, on_batch=None) -> DataFrame:
     folder = work_folder(spark, name)
     live.write_updates(updates, f"{folder}/updates", f"{folder}/checkpoint", on_batch=on_batch, key=key).awaitTermination()
     return live.current_table(spark, f"{folder}/updates", key)
