@@ -1,10 +1,10 @@
 """The live report feed: completion rules over the four feeds read as streams.
 
 1. Messages with a key and a value are decoded with the expressions of the
-   batch jobs and de-copied on their identity
-   (table, partition_id, log_offset) by Spark's streaming de-duplication; its
-   state remembers every identity, so a copy landing in a later trigger is
-   still dropped (state never expires, nothing is late).
+   batch jobs.  A table of the offsets taken so far (`streaming.seen`) tells copies
+   of messages of earlier triggers (it never expires, nothing is late).  Copies
+   within a trigger are dropped by the fold, where they lie side by side, so
+   messages are shuffled once, by lot.
 2. In each trigger, the state of the lots it touches comes from a keyed table and starts
    their timelines; the fold is that of the batch jobs, so it runs without
    Python and cuts hot lots.
@@ -29,8 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.operators import records, timeline
 from batchgate.operators.scan import find_hot_keys
-from batchgate.session import stored, temporary_tables, use_rocksdb_state, write_once
+from batchgate.session import stored, temporary_tables, write_once
 from batchgate.sources.keyed_table import KeyedTable
+from batchgate.streaming.seen import SeenMessages
 
 REPORT_SCHEMA = ("batch_id STRING, revision INT, topic STRING, partition_id INT, log_offset BIGINT, created_at TIMESTAMP, "
                  "check_count BIGINT, spc_result STRING, ncn_result STRING, cpv_result STRING, mes_result STRING, event STRING")
@@ -39,29 +40,21 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def new_messages(envelope: DataFrame) -> DataFrame:
-    """De-copied, decoded stream of the messages with a key and a value (state: seen identities).
-
-    Payloads are decoded first, so that usable ones needn't be shuffled.
-    """
-    return (records.classify_messages(records.drop_null_records(envelope)).drop("timestamp_type")
-            .dropDuplicates(records.IDENTITY))
-
-
-def usable_stream(envelope: DataFrame) -> DataFrame:
-    """De-copied, decoded stream of usable messages."""
-    return records.usable(new_messages(envelope))
+    """Decoded stream of the messages with a key and a value, copies included."""
+    return records.classify_messages(records.drop_null_records(envelope)).drop("timestamp_type")
 
 
 def quarantine(envelope: DataFrame) -> DataFrame:
-    """De-copied stream of unusable messages with their reason (append mode)."""
-    return records.validate_records(new_messages(envelope))
+    """De-copied stream of unusable messages with their reason (append mode; state: their identities)."""
+    return records.validate_records(new_messages(envelope).dropDuplicates(records.IDENTITY))
 
 
 def fold_messages(messages: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Reports and last states in a trigger's usable messages, from the `known` state of their lots on."""
+    """Reports and last states in a trigger's usable messages, copied or not, from the `known` state of their lots on."""
     if known is not None:
         known = known.join(messages.select("key").distinct(), "key", "left_semi")
-    return stored(timeline.reports_and_states(timeline.lot_timeline(messages, find_hot_keys(messages), known)), "live-timeline")
+    after = timeline.lot_timeline(messages, find_hot_keys(messages), known, copied=True)
+    return stored(timeline.reports_and_states(after), "live-timeline")
 
 
 def start_lot_fold(envelope: DataFrame, checkpoint: str, publish: Callable[[DataFrame, int], None],
@@ -71,24 +64,25 @@ def start_lot_fold(envelope: DataFrame, checkpoint: str, publish: Callable[[Data
 
     `publish` may be called again for a trigger that was cut short, with the same reports.
     """
-    use_rocksdb_state(envelope.sparkSession)
     state = f"{checkpoint}/lots"
     if seeds is not None:
         KeyedTable(envelope.sparkSession, state).upsert(seeds, 0)
-    tables: list[KeyedTable] = []
+    tables: list = []
 
     def handle(batch: DataFrame, number: int) -> None:
         if not tables:
-            tables.append(KeyedTable(batch.sparkSession, state))
-        [lots] = tables
+            tables.extend([KeyedTable(batch.sparkSession, state), SeenMessages(batch.sparkSession, f"{checkpoint}/seen")])
+        lots, seen = tables
         if lots.has(number + 1):
             return
         with temporary_tables(batch.sparkSession):
-            decoded = stored(batch, "live-messages")
+            decoded = stored(seen.unseen(batch, number + 1), "live-messages")
             states = fold_messages(records.usable(decoded), lots.read(before=number + 1))
             publish(timeline.report_log(states), number)
             if quarantine_sink:
-                write_once(records.validate_records(decoded), f"{quarantine_sink}/trigger_id={number}")
+                write_once(records.validate_records(records.drop_copies(records.unusable(decoded))),
+                           f"{quarantine_sink}/trigger_id={number}")
+            seen.add(decoded, number + 1)
             lots.upsert(timeline.lot_state_of(states), number + 1)
 
     return (new_messages(envelope).writeStream.foreachBatch(handle).option("checkpointLocation", f"{checkpoint}/query")

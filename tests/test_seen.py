@@ -26,7 +26,7 @@ def test_seen_offsets(spark, scratch):
     assert sorted(r.log_offset for r in seen.unseen(messages(*first, *second), 2).collect()) == second
 
 
-@pytest.mark.parametrize("job", ["accumulator"])
+@pytest.mark.parametrize("job", ["reports", "accumulator"])
 def test_live_jobs_keep_no_state_row_a_message(spark, scratch, job):
     """One lot, made up for the test, whose result was landed twice."""
     result = {"feed": "spc", "key": "A", "value": '{"source":"SPC","result":1}', "seq": 2}
