@@ -12,11 +12,12 @@ distinct n-grams once.  Each block sends its distinct keys to the partition of t
 count table that they belong to, and gets the totals over all blocks back in the same
 order:
 
-1. for each order, how often every n-gram occurs in the texts to learn from;
+1. for all orders, how often every n-gram occurs in the texts to learn from;
 2. for each order from 2 on, per context, the counts and the lower-order
    probabilities of all tokens that followed it, each n-gram added by one block only.
 
-A very common n-gram is one entry for each block, so no partition grows with it.
+What the last round tells a block goes straight into the scores.  A very common n-gram
+is one entry for each block, so no partition grows with it.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ from batchgate.llm.tables import discard, map_batches, saved
 #: Counts up to this one are discounted.
 FEW = 5
 #: Bytes of text in a block, which a task holds with its n-grams.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
+#: Blocks for each cell of the count table; fewer cells mean fewer and longer messages.
+BLOCKS_PER_CELL = 2
 #: Added to the count of every token.
 SMOOTH = 0.1
 _END, _START = np.uint64(0x632BE59BD9B4E019), np.uint64(0xA54FF53A5F1D36F1)
@@ -45,16 +48,20 @@ PACKED = ("block long, doc_ids array<long>, learn array<boolean>, lengths binary
           "totals array<binary>, ours array<binary>, spread array<binary>")
 ASKED = "block long, cell long, keys binary, n_values int, sums binary"
 TOLD = "block long, cell long, sums binary, ours binary, spectrum array<double>"
+SCORED = "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second ones, so that small numbers compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Numbers as compressed bytes after their number, all first bytes before all second ones, so that
+    small and sorted numbers take little room."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _numbers(data: pa.BinaryScalar, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(data.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    packed, size = data.as_buffer(), np.dtype(kind).itemsize
+    planes = pa.decompress(packed.slice(8), int.from_bytes(packed.slice(0, 8).to_pybytes(), "little"), codec="zstd")
+    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -151,25 +158,25 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return out
 
 
-def _cells(block: int, keys: np.ndarray, sums: np.ndarray, n_cells: int) -> Iterator[pa.RecordBatch]:
-    """One row for each cell of the key space, in the order of the sorted keys."""
+def _cells(block: int, n: int, keys: np.ndarray, sums: np.ndarray, n_cells: int) -> Iterator[pa.RecordBatch]:
+    """One row for each cell of the key space of order n, in the order of the sorted keys."""
     order = np.argsort(keys)
     keys, sums = keys[order], sums[:, order]
     cell = ((keys >> np.uint64(32)) * np.uint64(n_cells)) >> np.uint64(32)
     cut = np.flatnonzero(np.diff(cell, prepend=np.uint64(n_cells)))
     ends = np.append(cut, len(keys))
-    n = len(cut)
     parts = list(zip(ends, ends[1:]))
     yield pa.RecordBatch.from_arrays([
-        pa.array(np.full(n, block)), pa.array(cell[cut].astype(np.int64)), pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
-        pa.array(np.full(n, len(sums)), pa.int32()), pa.array([_bytes(sums[:, a:b].ravel()) for a, b in parts], pa.binary())],
+        pa.array(np.full(len(cut), block)), pa.array(cell[cut].astype(np.int64) + n * n_cells),
+        pa.array([_bytes(keys[a:b]) for a, b in parts], pa.binary()), pa.array(np.full(len(cut), len(sums)), pa.int32()),
+        pa.array([_bytes(sums[:, a:b].ravel()) for a, b in parts], pa.binary())],
         ["block", "cell", "keys", "n_values", "sums"])
 
 
 def _add_up(told: pa.Table) -> pa.Table:
     """Totals of a cell's keys over all blocks, for each block in its own order; one block is told that a key is its own."""
     told = told.combine_chunks()
-    found = [np.frombuffer(x.as_buffer(), np.uint64) for x in told.column("keys")]
+    found = [_numbers(x, np.uint64) for x in told.column("keys")]
     keys = np.concatenate(found)
     _, first, place = distinct(keys)
     width = told.column("n_values")[0].as_py()
@@ -193,37 +200,54 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
         yield {name: batch.column(name)[i] for name in batch.schema.names}
 
 
-def _ask(packed: DataFrame, n: int, contexts: bool, n_cells: int, spectra: list[np.ndarray]) -> DataFrame:
-    """Send what all blocks know of order-n n-grams, or of their contexts, to the cells of the keys, and add it up."""
+def _ask(packed: DataFrame, orders: list[int], n_cells: int, spectra: list[np.ndarray] | None = None) -> DataFrame:
+    """Send what all blocks know of n-grams of these orders to the cells of the keys, and add it up.
+
+    Once the `spectra` of the n-grams are known, it is what they know of the n-grams' contexts.
+    """
     def ask(batches):
         for batch in batches:
             for row in _rows(batch):
-                block = Block(row, n)
-                keys, sums = block.grams[n - 1].keys, block.counts(n)[None]
-                if contexts:
-                    grams, total, keys = block.grams[n - 1], block.totals[n - 1], block.context_keys(n)
-                    mine = block.ours[n - 1] & (total > 0)
-                    lower = block.probabilities(n - 1, spectra)[grams.ending]
-                    kept = total * discounts(spectra[n - 1])[np.minimum(total, FEW + 1).astype(int)]
-                    sums = np.stack([np.bincount(grams.context[mine], x[mine], len(keys)) for x in (total, kept, lower)]).astype(float)
-                yield from _cells(row["block"].as_py(), keys, sums, n_cells)
+                block = Block(row, max(orders))
+                for n in orders:
+                    grams = block.grams[n - 1]
+                    if spectra is None:
+                        keys, sums = grams.keys, block.counts(n)[None]
+                    else:
+                        total, keys = block.totals[n - 1], block.context_keys(n)
+                        mine = block.ours[n - 1] & (total > 0)
+                        lower = block.probabilities(n - 1, spectra)[grams.ending]
+                        kept = total * discounts(spectra[n - 1])[np.minimum(total, FEW + 1).astype(int)]
+                        sums = np.stack([np.bincount(grams.context[mine], x[mine], len(keys)) for x in (total, kept, lower)]).astype(float)
+                    yield from _cells(row["block"].as_py(), n, keys, sums, n_cells)
 
     return map_batches(packed, ask, ASKED).groupBy("cell").applyInArrow(_add_up, TOLD)
 
 
-def _keep(packed: DataFrame, told: DataFrame, contexts: bool) -> DataFrame:
-    """The blocks with what they were told, in the order of their sorted keys."""
-    def keep(left: pa.Table, right: pa.Table) -> pa.Table:
-        right = right.sort_by("cell").combine_chunks()
-        ours = [_numbers(x, bool) for x in right.column("ours")]
-        sums = np.concatenate([_numbers(x, float).reshape(-1, len(o)) for x, o in zip(right.column("sums"), ours)], axis=1)
-        new = {"spread": sums.ravel()} if contexts else {"totals": sums[0], "ours": np.concatenate(ours)}
-        for name, values in new.items():
-            at = left.schema.get_field_index(name)
-            left = left.set_column(at, name, pa.array([[*left.column(at)[0].as_py(), _bytes(values)]], left.schema.field(at).type))
-        return left
-
-    return packed.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(keep, PACKED)
+def _keep(packed: pa.Table, told: pa.Table, contexts: bool, n_cells: int) -> pa.Table:
+    """A block with what it was told of each order, in the order of its sorted keys."""
+    told = told.sort_by("cell").combine_chunks()
+    orders = told.column("cell").to_numpy() // n_cells
+    for n in np.unique(orders):
+        own = told.filter(pa.array(orders == n))
+        ours = [_numbers(x, bool) for x in own.column("ours")]
+        sums = np.concatenate([_numbers(x, float).reshape(-1, len(o)) for x, o in zip(own.column("sums"), ours)], axis=1)
+        for name, values in ({"spread": sums.ravel()} if contexts else {"totals": sums[0], "ours": np.concatenate(ours)}).items():
+            at = packed.schema.get_field_index(name)
+            packed = packed.set_column(at, name, pa.array([[*packed.column(at)[0].as_py(), _bytes(values)]], packed.schema.field(at).type))
+    return packed
+
+
+def _scores(packed: pa.Table, order: int, spectra: list[np.ndarray]) -> pa.Table:
+    """The texts of a block that has been told all, with their scores."""
+    row = {name: packed.column(name)[0] for name in packed.column_names}
+    block = Block(row, order)
+    single, whole = (np.log10(block.probabilities(n, spectra))[block.grams[n - 1].at] for n in (1, order))
+    known = block.totals[0][block.grams[0].at] > 0
+    return pa.table({
+        "doc_id": row["doc_ids"].values, "learned": row["learn"].values, "n_tokens": pa.array(block.lengths),
+        **{name: pa.array(np.add.reduceat(x, block.begins)) for name, x in (
+            ("n_known", known.astype(np.int64)), ("base_score", single), ("score", whole))}})
 
 
 def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
@@ -237,28 +261,21 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = BLOCK
     packed = saved(map_batches(docs, lambda batches: _pack(batches, size), PACKED), "text-blocks")
-    n_cells = max(1, packed.count())
-    spectra: list[np.ndarray] = []
-    for n, contexts in [(n, False) for n in range(1, order + 1)] + [(n, True) for n in range(2, order + 1)]:
-        told = saved(_ask(packed, n, contexts, n_cells, spectra), "block-totals")
-        if not contexts:
-            found = dict(told.select(F.posexplode("spectrum")).groupBy("pos").agg(F.sum("col")).collect())
-            spectra.append(np.array([found.get(i, 0.0) for i in range(FEW + 3)]))
-        before, packed = packed, saved(_keep(packed, told, contexts), "text-blocks")
+    n_cells = max(1, packed.count() // BLOCKS_PER_CELL)
+    told = saved(_ask(packed, list(range(1, order + 1)), n_cells), "block-totals")
+    found = {(n, i): x for n, i, x in told.select(F.expr(f"cell div {n_cells}").alias("n"), F.posexplode("spectrum"))
+             .groupBy("n", "pos").agg(F.sum("col")).collect()}
+    spectra = [np.array([found.get((n, i), 0.0) for i in range(FEW + 3)]) for n in range(1, order + 1)]
+
+    def together(contexts: bool):
+        return packed.groupBy("block").cogroup(told.groupBy("block")), lambda left, right: _keep(left, right, contexts, n_cells)
+
+    for n in range(2, order + 1):
+        both, keep = together(n > 2)
+        before, packed = packed, saved(both.applyInArrow(keep, PACKED), "text-blocks")
         discard(before)
         discard(told)
-
-    def score(batches):
-        for batch in batches:
-            for row in _rows(batch):
-                block = Block(row, order)
-                single, whole = (np.log10(block.probabilities(n, spectra))[block.grams[n - 1].at] for n in (1, order))
-                known = block.totals[0][block.grams[0].at] > 0
-                begins = block.begins
-                yield pa.RecordBatch.from_arrays([
-                    row["doc_ids"].values, row["learn"].values, pa.array(block.lengths),
-                    pa.array(np.add.reduceat(known.astype(np.int64), begins)), pa.array(np.add.reduceat(single, begins)),
-                    pa.array(np.add.reduceat(whole, begins))], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"])
-
-    scored = map_batches(packed, score, "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double")
+        told = saved(_ask(packed, [n], n_cells, spectra), "block-totals")
+    both, keep = together(order > 1)
+    scored = both.applyInArrow(lambda left, right: _scores(keep(left, right), order, spectra), SCORED)
     return scored.withColumn("train_tokens", F.lit(int(spectra[0][-1])).cast("long"))

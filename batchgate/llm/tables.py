@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import time
 from collections.abc import Callable
 from pathlib import Path
 
@@ -43,7 +44,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_folder(df.sparkSession, name)
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    # Spark holds on to the last job for a moment: a collection right after it misses its shuffle files.
+    for _ in range(2):
+        df.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.1)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     table.written_to = path
     return table

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from batchgate.llm import backoff_model
 from batchgate.llm.similar_texts import SLICES, _shared_signatures, shingle_sets
 from batchgate.llm.spans import blocks
 from batchgate.llm.spelling import spelling_forms
@@ -23,6 +25,22 @@ def test_texts_are_hashed_in_little_memory():
     assert peak < 40_000_000
 
 
+def test_blocks_of_the_backoff_model_take_little_memory():
+    """A task holds one block of texts, made up here of random words, with its n-grams."""
+    words = np.random.default_rng(1).integers(0, 50_000, (4000, 450))
+    texts = [" ".join(map(str, row)) for row in words.tolist()]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(texts), pa.array([True] * 4000)], ["doc_id", "text", "learn"])
+    tracemalloc.start()
+    for packed in backoff_model._pack([batch], backoff_model.BLOCK):
+        for row in backoff_model._rows(packed):
+            block = backoff_model.Block(row, 2)
+            for _ in backoff_model._cells(1, 2, block.grams[1].keys, block.counts(2)[None], 1):
+                pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120_000_000, peak
+
+
 def test_shared_signatures_come_in_slices(spark):
     signed = spark.range(40).select(F.col("id").alias("doc_id"), F.array(*(F.col("id") % n - 3 for n in (7, 11, 13))).alias("signatures"))
     classes = spark.range(30).withColumnRenamed("id", "node")
