@@ -23,7 +23,8 @@ is one entry for each block, so no partition grows with it.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ FEW = 5
 BLOCK = 4 << 20
 #: Blocks for each cell of the count table; fewer cells mean fewer and longer messages.
 BLOCKS_PER_CELL = 2
+#: Blocks meet what they were told in so many turns: only those of one turn are on disk a second time.
+TURNS = 2
 #: Added to the count of every token.
 SMOOTH = 0.1
 _END, _START = np.uint64(0x632BE59BD9B4E019), np.uint64(0xA54FF53A5F1D36F1)
@@ -250,6 +253,16 @@ def _scores(packed: pa.Table, order: int, spectra: list[np.ndarray]) -> pa.Table
             ("n_known", known.astype(np.int64)), ("base_score", single), ("score", whole))}})
 
 
+def _answered(packed: DataFrame, told: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
+              name: str) -> list[DataFrame]:
+    """What `function` makes of each block and what it was told, in one table a turn."""
+    parts = []
+    for turn in range(TURNS):
+        asking, answers = (table.where(F.pmod("block", F.lit(TURNS)) == turn).groupBy("block") for table in (packed, told))
+        parts.append(saved(asking.cogroup(answers).applyInArrow(function, schema), name))
+    return parts
+
+
 def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     """The log10 probability of every text, under a model of the texts where `learn` is true.
 
@@ -261,21 +274,20 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = BLOCK
     packed = saved(map_batches(docs, lambda batches: _pack(batches, size), PACKED), "text-blocks")
+    parts = [packed]
     n_cells = max(1, packed.count() // BLOCKS_PER_CELL)
     told = saved(_ask(packed, list(range(1, order + 1)), n_cells), "block-totals")
     found = {(n, i): x for n, i, x in told.select(F.expr(f"cell div {n_cells}").alias("n"), F.posexplode("spectrum"))
              .groupBy("n", "pos").agg(F.sum("col")).collect()}
     spectra = [np.array([found.get((n, i), 0.0) for i in range(FEW + 3)]) for n in range(1, order + 1)]
 
-    def together(contexts: bool):
-        return packed.groupBy("block").cogroup(told.groupBy("block")), lambda left, right: _keep(left, right, contexts, n_cells)
-
     for n in range(2, order + 1):
-        both, keep = together(n > 2)
-        before, packed = packed, saved(both.applyInArrow(keep, PACKED), "text-blocks")
-        discard(before)
-        discard(told)
+        answered = _answered(packed, told, lambda left, right: _keep(left, right, n > 2, n_cells), PACKED, "text-blocks")
+        for spent in (*parts, told):
+            discard(spent)
+        parts, packed = answered, reduce(DataFrame.unionByName, answered)
         told = saved(_ask(packed, [n], n_cells, spectra), "block-totals")
-    both, keep = together(order > 1)
-    scored = both.applyInArrow(lambda left, right: _scores(keep(left, right), order, spectra), SCORED)
-    return scored.withColumn("train_tokens", F.lit(int(spectra[0][-1])).cast("long"))
+    scored = _answered(packed, told, lambda left, right: _scores(_keep(left, right, order > 1, n_cells), order, spectra), SCORED, "scores")
+    for spent in (*parts, told):
+        discard(spent)
+    return reduce(DataFrame.unionByName, scored).withColumn("train_tokens", F.lit(int(spectra[0][-1])).cast("long"))

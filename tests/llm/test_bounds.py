@@ -41,6 +41,16 @@ def test_blocks_of_the_backoff_model_take_little_memory():
     assert peak < 120_000_000, peak
 
 
+def test_blocks_meet_their_answers_in_turns(spark):
+    """So only a part of them is shuffled at a time."""
+    packed = spark.range(-20, 20).withColumnRenamed("id", "block")
+    told = packed.select("block", (F.col("block") * 3).alias("sums"))
+    parts = backoff_model._answered(packed, told, lambda left, right: right, "block long, sums long", "test-turns")
+    found = [sorted((r.block, r.sums) for r in part.collect()) for part in parts]
+    assert len(found) > 1 and max(map(len, found)) <= 20
+    assert sorted(sum(found, [])) == [(i, 3 * i) for i in range(-20, 20)]
+
+
 def test_shared_signatures_come_in_slices(spark):
     signed = spark.range(40).select(F.col("id").alias("doc_id"), F.array(*(F.col("id") % n - 3 for n in (7, 11, 13))).alias("signatures"))
     classes = spark.range(30).withColumnRenamed("id", "node")
