@@ -16,7 +16,7 @@ import pyarrow as pa
 from batchgate.llm.spans import text_bytes
 
 #: Segments kept in a process; beyond that it starts afresh.
-KEPT = 1_000_000
+KEPT = 200_000
 
 
 class SegmentEncoder:

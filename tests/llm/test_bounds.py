@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from batchgate.llm import backoff_model
+from batchgate.llm.segments import SegmentEncoder
 from batchgate.llm.similar_texts import SLICES, _shared_signatures, shingle_sets
 from batchgate.llm.spans import blocks
 from batchgate.llm.spelling import spelling_forms
@@ -41,6 +42,19 @@ def test_blocks_of_the_backoff_model_take_little_memory():
     assert peak < 120_000_000, peak
 
 
+def test_known_segments_take_little_memory():
+    """What a tokenizing process keeps for later batches stays small, however many words go through it."""
+    encoder = SegmentEncoder(lambda words: [[len(w)] for w in words], lambda data: data == 0x20)
+    tracemalloc.start()
+    for first in range(0, 800_000, 50_000):
+        texts = pa.array([" ".join(map(str, range(first, first + 50_000)))])
+        ids, _ = encoder(texts)
+        assert len(ids) == 50_000
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 50_000_000, kept
+
+
 def test_blocks_meet_their_answers_in_turns(spark):
     """So only a part of them is shuffled at a time."""
     packed = spark.range(-20, 20).withColumnRenamed("id", "block")
